@@ -32,30 +32,31 @@ def extract_money(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(pattern))
 
 
-def parse_money(token: Column) -> Column:
-    """Dollars from a token found by :func:`extract_money`.
-
-    A scaled token is its number times 10^6 (million, millon) or 10^9
-    (billion, billon).  A grouped token drops '$', white space and commas
-    and reads the rest as a decimal, so '$1.234' is 1.234 and '$1.234.567'
-    is null.
+def parse_money(text: Column) -> Column:
+    """Dollars from the leftmost money token of ``text`` (ignoring case).
+
+    A scaled token ('$21.4 million', '$4 millon', '$1.5 billion') is its
+    number times 10^6 or 10^9.  A grouped token ('$3,000,000') drops '$',
+    white space and commas and reads the rest as a decimal, so '$1.234' is
+    1.234 and '$1.234.567' is null.  No token gives null.  The text is
+    scanned with one pattern whose groups hold the pieces, so the input is
+    referenced only a few times.
     """
-    scaled = token.rlike(P.FLAGS_NOCASE + "^" + P.MONEY_SCALED + "$")
-    lower = F.lower(token)
-    factor = F.when(lower.contains("billion") | lower.contains("billon"), F.lit(1e9)).otherwise(F.lit(1e6))
-    scaled_number = F.regexp_replace(token, F.lit(r"(?U)\$|\s|[a-zA-Z]"), F.lit(""))
-    grouped_number = F.regexp_replace(token, F.lit(r"(?U)\$|\s|,"), F.lit(""))
-    plain = r"^[0-9]*\.?[0-9]*$"
-    scaled_value = F.when(scaled_number.rlike(plain), scaled_number.try_cast("double")) * factor
-    grouped_value = F.when(grouped_number.rlike(r"^[0-9]+(\.[0-9]+)?$"), grouped_number.try_cast("double"))
-    return F.when(token.isNull(), F.lit(None).cast("double")).when(scaled, scaled_value).otherwise(grouped_value)
+    scaled_number = F.regexp_extract(text, P.MONEY_PARTS, 1)
+    scale = F.regexp_extract(text, P.MONEY_PARTS, 2)
+    grouped_number = F.regexp_extract(text, P.MONEY_PARTS, 3)
+    factor = F.when(F.lower(scale) == "b", F.lit(1e9)).otherwise(F.lit(1e6))
+    grouped_plain = F.regexp_replace(grouped_number, ",", "")
+    return F.when(scaled_number != "", scaled_number.try_cast("double") * factor).when(
+        grouped_plain.rlike(r"^[0-9]+(\.[0-9]+)?$"), grouped_plain.try_cast("double")
+    )
 
 
 def parse_box_office(text: Column) -> Column:
     """Box office text to dollars: range step, leftmost token, parse."""
-    return parse_money(extract_money(collapse_range(text)))
+    return parse_money(collapse_range(text))
 
 
 def parse_budget(text: Column) -> Column:
     """Budget text to dollars: as box office, with citations removed after the range step."""
-    return parse_money(extract_money(strip_citations(collapse_range(text))))
+    return parse_money(strip_citations(collapse_range(text)))

@@ -24,6 +24,15 @@ MONEY_SCALED = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
 # Money form B: '$3,000,000' or '$1.234.567', not followed by ' million'.
 MONEY_GROUPED = r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
 
+# Both money forms in one pattern, A first: group 1 is the scaled number,
+# group 2 the scale letter (m or b), group 3 the grouped number.
+MONEY_PARTS = (
+    FLAGS_NOCASE
+    + r"\$\s*(\d+\.?\d*)\s*([mb])illi?on"
+    + "|"
+    + r"\$\s*(\d{1,3}(?:[,.]\d{3})+)(?!\s[mb]illion)"
+)
+
 # Audit forms for box office text (matched anywhere, ignoring case).
 BOX_OFFICE_FORM_ONE = r"\$\d+\.?\d*\s*[mb]illion"
 BOX_OFFICE_FORM_TWO = r"\$\d{1,3}(?:,\d{3})+"

@@ -64,8 +64,10 @@ def cleaned_film_records(records: DataFrame) -> DataFrame:
 
     Columns: record_seq, rec, alt_titles, other_keys, imdb_link, imdb_id.
     """
-    folded = fold_keys_to_map(film_records(records), ALT_TITLE_KEYS)
-    return with_imdb_id(consolidate_keys(folded))
+    # The link key is neither an alternate title nor an alias, so the id can be
+    # read before the map is rewritten; filters on it then stay cheap.
+    identified = with_imdb_id(film_records(records))
+    return consolidate_keys(fold_keys_to_map(identified, ALT_TITLE_KEYS))
 
 
 def surviving_records(records: DataFrame) -> DataFrame:
@@ -88,7 +90,9 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
 
     Only the values the output needs travel through the dedupe shuffle.  A
     field held (present and not null) by at most 10% of the surviving rows is
-    pruned: its column stays, typed, and is null everywhere.
+    pruned: its column stays, typed, and is null everywhere.  Text is
+    extracted, then parsed, in separate projections so every regular
+    expression runs once per value.
     """
     keys = _needed_keys()
     slots = {k: f"v{i}" for i, k in enumerate(keys)}
@@ -96,29 +100,39 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
         "record_seq", "imdb_id", F.struct(*[F.col("rec")[k].alias(slots[k]) for k in keys]).alias("vals")
     )
     kept = dedupe_keep_first(films, "imdb_id", "record_seq", ["record_seq", "vals"])
-    kept = kept.select(F.col("first_seq").alias("record_seq"), "imdb_id", "vals")
 
-    stats = kept.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(is_present_value(F.col("vals")[slots[k]])).alias(f"_c{slots[k]}") for k in keys],
+    def raw(key: str) -> Column:
+        return F.col("vals")[slots[key]]
+
+    text_keys = [k for _, k in TEXT_FIELDS] + [k for _, k, _ in PARSED_FIELDS]
+    staged = kept.select(
+        F.col("first_seq").alias("record_seq"),
+        "imdb_id",
+        *[value_text(raw(k)).alias(f"t_{slots[k]}") for k in dict.fromkeys(text_keys)],
+        *[as_string_list(raw(k)).alias(name) for name, k in LIST_FIELDS],
+        *[is_present_value(raw(k)).alias(f"p_{slots[k]}") for k in keys],
+    )
+    stats = staged.agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(f"p_{slots[k]}").alias(f"_c{slots[k]}") for k in keys]
+    )
+    parsed = staged.select(
+        "*", *[parser(F.col(f"t_{slots[k]}")).alias(name) for name, k, parser in PARSED_FIELDS]
     )
     # A global aggregate is exactly one row, so broadcasting it is bounded.
-    joined = kept.crossJoin(F.broadcast(stats))
+    joined = parsed.crossJoin(F.broadcast(stats))
 
     def keep(key: str, expr: Column, dtype: str) -> Column:
         alive = F.col(f"_c{slots[key]}") > F.col("_n") * F.lit(KEEP_SHARE)
         return F.when(alive, expr).otherwise(F.lit(None).cast(dtype))
 
-    def raw(key: str) -> Column:
-        return F.col("vals")[slots[key]]
-
     cols = [F.col("record_seq"), F.col("imdb_id")]
-    cols += [keep(k, value_text(raw(k)), "string").alias(name) for name, k in TEXT_FIELDS]
-    cols += [keep(k, parser(value_text(raw(k))), "double" if name != "release_date" else "date").alias(name)
-             for name, k, parser in PARSED_FIELDS]
-    cols += [keep(k, as_string_list(raw(k)), "array<string>").alias(name) for name, k in LIST_FIELDS]
-    out = joined.select(*cols)
-    return out.withColumn("running_time", F.col("running_time").cast("double"))
+    cols += [keep(k, F.col(f"t_{slots[k]}"), "string").alias(name) for name, k in TEXT_FIELDS]
+    cols += [
+        keep(k, F.col(name).cast("date" if name == "release_date" else "double"), "date" if name == "release_date" else "double").alias(name)
+        for name, k, _ in PARSED_FIELDS
+    ]
+    cols += [keep(k, F.col(name), "array<string>").alias(name) for name, k in LIST_FIELDS]
+    return joined.select(*cols)
 
 
 def parsed_field(survivors: DataFrame, key: str) -> Column:

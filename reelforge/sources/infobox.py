@@ -25,11 +25,18 @@ def _last_key_wins(m: Column) -> Column:
 
 
 def parse_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
-    """Parse each body; ``rec`` is null when the body is not one JSON object."""
-    return raw.select(
+    """Parse each body once; ``rec`` is null when the body is not one JSON object.
+
+    The parsed map comes out of a one-element ``explode`` so that later
+    filters and projections refer to it as a column: without that barrier the
+    optimizer copies the whole ``from_json`` call into every pushed-down
+    predicate and field lookup, and each body would be parsed many times.
+    """
+    parsed = raw.select(
         F.col(seq_col).alias("record_seq"),
-        _last_key_wins(F.from_json(F.col(body_col), RECORD_SCHEMA)).alias("rec"),
+        F.explode(F.array(F.from_json(F.col(body_col), RECORD_SCHEMA))).alias("_parsed"),
     )
+    return parsed.select("record_seq", _last_key_wins(F.col("_parsed")).alias("rec"))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
