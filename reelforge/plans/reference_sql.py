@@ -1,0 +1,21 @@
+"""DuckDB SQL that states what some jobs return, over the raw tables as views.
+
+Each entry is an independent statement of a job's result, used to test the
+Spark implementation.  Jobs whose rules need regex lookahead or an
+iterative solve have no entry here and are tested against brute-force
+versions instead.
+"""
+
+from __future__ import annotations
+
+# Per (film, rating value): rows with a user.
+RATING_COUNTS_SQL = """
+SELECT movie_id, rating, CAST(count(user_id) AS BIGINT) AS count
+FROM film_ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY movie_id, rating
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "rating_counts": RATING_COUNTS_SQL,
+}
