@@ -97,3 +97,113 @@ def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.heavy_hitters(raw_ratings(spark, data_dir), share=0.01)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return, over the raw tables.
+
+_TS = "make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000)"
+
+RATING_COUNTS_SQL = """
+SELECT movie_id, rating, CAST(count(user_id) AS BIGINT) AS count
+FROM film_ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY movie_id, rating
+"""
+
+RATING_HISTOGRAM_SQL = (
+    "SELECT movie_id, "
+    + ", ".join(
+        f"CASE WHEN count_if(rating = {v}) > 0 THEN CAST(count_if(rating = {v} AND user_id IS NOT NULL) AS BIGINT) END"
+        f" AS {RT.scale_column_name(v)}"
+        for v in RT.RATING_SCALE
+    )
+    + " FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id"
+)
+
+MOVIE_RATING_STATS_SQL = f"""
+SELECT movie_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(rating) AS BIGINT) AS rated,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, avg(rating) AS mean_rating,
+       min({_TS}) AS first_rated, max({_TS}) AS last_rated
+FROM film_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+USER_ACTIVITY_SQL = f"""
+SELECT user_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(DISTINCT movie_id) AS BIGINT) AS films,
+       avg(rating) AS mean_rating, min({_TS}) AS first_rated, max({_TS}) AS last_rated,
+       CAST(count(DISTINCT CAST({_TS} AS DATE)) AS BIGINT) AS active_days
+FROM film_ratings GROUP BY user_id
+"""
+
+MONTHLY_RATING_VOLUME_SQL = f"""
+SELECT CAST(date_trunc('month', {_TS}) AS DATE) AS month, CAST(count(*) AS BIGINT) AS ratings,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(DISTINCT movie_id) AS BIGINT) AS films,
+       avg(rating) AS mean_rating
+FROM film_ratings GROUP BY 1
+"""
+
+LATEST_USER_RATINGS_SQL = """
+WITH ranked AS (
+  SELECT user_id, movie_id, rating, rated_epoch,
+         row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_epoch DESC, rating DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS versions
+  FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL)
+SELECT user_id, movie_id, rating, make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000) AS rated_at,
+       CAST(versions AS BIGINT) AS versions
+FROM ranked WHERE rn = 1
+"""
+
+RATING_VALUE_DISTRIBUTION_SQL = """
+WITH c AS (SELECT rating, count(*) AS ratings FROM film_ratings GROUP BY rating),
+     s AS (SELECT rating, ratings, ratings / sum(ratings) OVER () AS share FROM c)
+SELECT rating, CAST(ratings AS BIGINT) AS ratings, share,
+       CASE WHEN rating IS NOT NULL THEN
+         sum(CASE WHEN rating IS NOT NULL THEN share ELSE 0 END)
+           OVER (ORDER BY rating ASC NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END
+         AS cumulative_share
+FROM s
+"""
+
+_CATALOG_ID = (
+    "CASE WHEN regexp_full_match(id, '\\s*[+-]?[0-9]+\\s*') "
+    "THEN TRY_CAST(regexp_replace(id, '^\\s+|\\s+$', '', 'g') AS BIGINT) END"
+)
+
+ORPHAN_RATINGS_SQL = f"""
+WITH ids AS (SELECT DISTINCT {_CATALOG_ID} AS id FROM film_catalog)
+SELECT movie_id, CAST(count(*) AS BIGINT) AS ratings, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM film_ratings
+WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT id FROM ids WHERE id IS NOT NULL)
+GROUP BY movie_id
+"""
+
+_SCALE_LIST = ", ".join(str(v) for v in RT.RATING_SCALE)
+
+VALIDATE_RATINGS_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id, rating, rated_epoch) AS copy FROM film_ratings)
+SELECT user_id, movie_id, rating, rated_epoch, reasons FROM (
+  SELECT user_id, movie_id, rating, rated_epoch,
+    list_filter([
+      CASE WHEN movie_id IS NULL THEN 'null_movie' END,
+      CASE WHEN rating IS NULL THEN 'null_rating' END,
+      CASE WHEN rating IS NOT NULL AND rating NOT IN ({_SCALE_LIST}) THEN 'off_scale' END,
+      CASE WHEN rated_epoch < {RT.FIRST_VALID_EPOCH} OR rated_epoch > {RT.LAST_VALID_EPOCH} THEN 'time_range' END,
+      CASE WHEN copy > 1 THEN 'repeat' END], lambda x: x IS NOT NULL) AS reasons
+  FROM numbered)
+WHERE len(reasons) > 0
+"""
+
+TOP_RATED_MOVIES_SQL = f"""
+WITH stats AS (
+  SELECT movie_id, avg(rating) AS mean_rating, CAST(count(rating) AS BIGINT) AS rated
+  FROM film_ratings WHERE movie_id IS NOT NULL GROUP BY movie_id),
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY mean_rating DESC, rated DESC, movie_id ASC) AS INTEGER) AS rank
+  FROM stats WHERE rated >= 50),
+titles AS (
+  SELECT {_CATALOG_ID} AS id, min(title) AS title FROM film_catalog WHERE adult = 'False' GROUP BY 1)
+SELECT rank, movie_id, title, mean_rating, rated
+FROM top LEFT JOIN titles ON titles.id = top.movie_id
+WHERE rank <= 100
+"""

@@ -308,3 +308,35 @@ def clean_wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per film id; unparsable bodies are written to the quarantine table first."""
     write_infobox_quarantine(spark, data_dir)
     return W.clean_wiki_films(infobox_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what some jobs above return, over the raw tables.
+
+_FILM_RECORD_SQL = """
+json_valid(body) AND json_type(body) = 'OBJECT'
+AND (json_exists(body, '$."Director"') OR json_exists(body, '$."Directed by"'))
+AND json_exists(body, '$."imdb_link"') AND NOT json_exists(body, '$."No. of episodes"')
+"""
+
+FILTER_FILM_RECORDS_SQL = f"SELECT record_seq FROM infobox_records WHERE {_FILM_RECORD_SQL}"
+
+_LINK_TEXT_SQL = """
+CASE json_type(body, '$."imdb_link"')
+  WHEN 'VARCHAR' THEN json_extract_string(body, '$."imdb_link"')
+  WHEN 'ARRAY' THEN CASE WHEN list_bool_and(list_transform(CAST(json_extract(body, '$."imdb_link"') AS JSON[]),
+                                                           lambda x: json_type(x) = 'VARCHAR'))
+                         OR json_array_length(body, '$."imdb_link"') = 0
+                    THEN array_to_string(CAST(json_extract(body, '$."imdb_link"') AS VARCHAR[]), ' ') END
+END
+"""
+
+EXTRACT_IMDB_ID_SQL = f"""
+SELECT record_seq, link AS imdb_link, nullif(regexp_extract(link, 'tt[0-9]{{7}}'), '') AS imdb_id
+FROM (SELECT record_seq, {_LINK_TEXT_SQL} AS link FROM infobox_records WHERE {_FILM_RECORD_SQL})
+"""
+
+DEDUPE_WIKI_FIRST_SQL = f"""
+SELECT imdb_id, min(record_seq) AS first_seq, CAST(count(*) AS BIGINT) AS records
+FROM ({EXTRACT_IMDB_ID_SQL}) GROUP BY imdb_id
+"""
