@@ -113,26 +113,38 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
 def repeat_ratings(ratings: DataFrame) -> DataFrame:
     """Users who rated one film more than once: how often and how the rating changed.
 
-    At equal times the largest non-null rating decides the first and last rating.
+    At equal times the largest non-null rating decides the first and last
+    rating.  Every step is a hash aggregation on numeric keys: rows are
+    reduced to distinct (rating, time) pairs, then to one row per time (so
+    ``min_by``/``max_by`` over time are exact), then per (user, film); the
+    distinct ratings come from the same first step and are joined on the
+    pair key.
     """
     kept = ratings.filter(F.col("movie_id").isNotNull())
-    first = F.min(F.struct(F.col("rated_epoch"), F.col("rating").isNull().alias("n"), (-F.col("rating")).alias("r")))
-    last = F.max(F.struct(F.col("rated_epoch"), F.col("rating").isNotNull().alias("n"), F.col("rating").alias("r")))
-    grouped = kept.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("times"),
-        F.count_distinct("rating").alias("distinct_ratings"),
-        first.alias("_first"),
-        last.alias("_last"),
-        F.count_distinct(F.struct("rating", "rated_epoch")).alias("_pairs"),
+    pairs = kept.groupBy("user_id", "movie_id", "rated_epoch", "rating").agg(F.count(F.lit(1)).alias("c"))
+    per_time = pairs.groupBy("user_id", "movie_id", "rated_epoch").agg(
+        F.sum("c").alias("rows"), F.count(F.lit(1)).alias("pairs"), F.max("rating").alias("best")
     )
-    return grouped.filter(F.col("times") >= 2).select(
+    per_film = per_time.groupBy("user_id", "movie_id").agg(
+        F.sum("rows").alias("times"),
+        F.sum("pairs").alias("pairs"),
+        F.min_by("best", "rated_epoch").alias("first_rating"),
+        F.max_by("best", "rated_epoch").alias("last_rating"),
+    ).filter(F.col("times") >= 2)
+    distinct = (
+        pairs.filter(F.col("rating").isNotNull())
+        .groupBy("user_id", "movie_id", "rating").agg(F.lit(1).alias("_one"))
+        .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("distinct_ratings"))
+    )
+    joined = per_film.join(distinct, on=["user_id", "movie_id"], how="left")
+    return joined.select(
         "user_id",
         "movie_id",
-        "times",
-        "distinct_ratings",
-        (-F.col("_first.r")).alias("first_rating"),
-        F.col("_last.r").alias("last_rating"),
-        (F.col("times") - F.col("_pairs")).alias("exact_repeats"),
+        F.col("times").cast("bigint").alias("times"),
+        F.coalesce(F.col("distinct_ratings"), F.lit(0)).cast("bigint").alias("distinct_ratings"),
+        "first_rating",
+        "last_rating",
+        (F.col("times") - F.col("pairs")).cast("bigint").alias("exact_repeats"),
     )
 
 
@@ -152,14 +164,21 @@ def merge_latest(versions: DataFrame) -> DataFrame:
 
     The merge keeps the row with the largest (rated_epoch, rating) and sums
     ``versions``; it is associative and commutative, so merging batches in
-    any order or split gives the same table.
+    any order or split gives the same table.  Rows are first reduced to one
+    per (key, time) with the largest rating, which makes the time unique per
+    key, so the second step is an exact ``max_by`` -- both are hash
+    aggregations with partial aggregation before each shuffle.
     """
-    grouped = versions.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("rated_epoch", "rating")).alias("_cur"), F.sum("versions").alias("versions")
+    per_time = versions.groupBy("user_id", "movie_id", "rated_epoch").agg(
+        F.max("rating").alias("rating"), F.sum("versions").alias("versions")
+    )
+    grouped = per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "rated_epoch").alias("rating"),
+        F.max("rated_epoch").alias("rated_epoch"),
+        F.sum("versions").alias("versions"),
     )
     return grouped.select(
-        "user_id", "movie_id", F.col("_cur.rating").alias("rating"), F.col("_cur.rated_epoch").alias("rated_epoch"),
-        F.col("versions").cast("bigint").alias("versions"),
+        "user_id", "movie_id", "rating", "rated_epoch", F.col("versions").cast("bigint").alias("versions")
     )
 
 

@@ -98,10 +98,9 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     records = infobox_records(spark, data_dir)
     keys = sorted(r.key for r in records.select(F.explode(F.map_keys("rec")).alias("key")).distinct().collect())
-    return records.select(
-        "record_seq",
-        *[F.when(F.col("rec")[k].isNotNull(), _element_text(F.col("rec")[k])).alias(k) for k in keys],
-    )
+    # Values are turned into text once per record; each column is then a plain lookup.
+    texts = records.select("record_seq", F.transform_values("rec", lambda k, v: _element_text(v)).alias("t"))
+    return texts.select("record_seq", *[F.col("t")[k].alias(k) for k in keys])
 
 
 def wiki_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
