@@ -299,3 +299,49 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.count(F.lit(1)).alias("ratings"),
         F.percentile_approx("rating", 0.5, accuracy).alias("median_rating"),
     )
+
+
+# A genre entry in the catalog's quoted list form: {'id': 18, 'name': 'Drama'};
+# a name holding an apostrophe is written in double quotes.
+_GENRE_SINGLE = r"'name': '([^']*)'"
+_GENRE_DOUBLE = r"'name': \"([^\"]*)\""
+
+
+def genre_names(genres):
+    """Genre names from the catalog's quoted list text, in order, without repeats."""
+    return F.array_distinct(
+        F.concat(
+            F.coalesce(F.regexp_extract_all(genres, F.lit(_GENRE_SINGLE), 1), F.array().cast("array<string>")),
+            F.coalesce(F.regexp_extract_all(genres, F.lit(_GENRE_DOUBLE), 1), F.array().cast("array<string>")),
+        )
+    )
+
+
+def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog genre: films, rated films, ratings, distinct raters and mean rating.
+
+    ``catalog`` is the typed catalog (``id``, ``genres``).  The film → genre
+    table is film-sized; each rating meets its film's few genres.
+    """
+    film_genres = (
+        catalog.filter(F.col("id").isNotNull())
+        .select(F.col("id").alias("movie_id"), F.explode(genre_names(F.col("genres"))).alias("genre"))
+        .distinct()
+    )
+    films = film_genres.groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    rated = ratings.filter(F.col("movie_id").isNotNull()).join(film_genres, on="movie_id")
+    stats = rated.groupBy("genre").agg(
+        F.count_distinct("movie_id").alias("rated_films"),
+        F.count(F.lit(1)).alias("ratings"),
+        F.count_distinct("user_id").alias("raters"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    out = films.join(stats, on="genre", how="left")
+    return out.select(
+        "genre",
+        "films",
+        F.coalesce("rated_films", F.lit(0)).alias("rated_films"),
+        F.coalesce("ratings", F.lit(0)).alias("ratings"),
+        F.coalesce("raters", F.lit(0)).alias("raters"),
+        "mean_rating",
+    )

@@ -207,3 +207,9 @@ SELECT rank, movie_id, title, mean_rating, rated
 FROM top LEFT JOIN titles ON titles.id = top.movie_id
 WHERE rank <= 100
 """
+
+
+def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre of the kept catalog rows: films, rated films, ratings, raters and mean rating."""
+    catalog = C.clean_catalog(raw_catalog(spark, data_dir)).select("id", "genres")
+    return RT.genre_rating_stats(raw_ratings(spark, data_dir), catalog)

@@ -112,3 +112,26 @@ def test_approximations_within_bounds(odd, odd_rows):
     hits = {r.movie_id: r.ratings_estimate for r in RT.heavy_hitters(odd, 0.2).collect()}
     counts = collections.Counter(m for _, m, _, _ in kept)
     assert set(hits) == {m for m, c in counts.items() if c >= 0.2 * len(kept)}
+
+
+def test_genre_rating_stats(spark):
+    catalog = spark.createDataFrame(
+        [
+            (1, "[{'id': 18, 'name': 'Drama'}, {'id': 35, 'name': 'Comedy'}]"),
+            (1, "[{'id': 18, 'name': 'Drama'}]"),
+            (2, "[{'id': 10751, 'name': \"Children's\"}]"),
+            (3, "[]"),
+            (4, None),
+            (5, "[{'id': 18, 'name': 'Drama'}]"),
+        ],
+        "id bigint, genres string",
+    )
+    ratings = spark.createDataFrame(
+        [(1, 1, 4.0, 1), (2, 1, 2.0, 2), (1, 2, 5.0, 3), (3, 3, 1.0, 4), (1, 1, None, 5)], SCHEMA
+    )
+    out = {r.genre: r for r in RT.genre_rating_stats(ratings, catalog).collect()}
+    assert set(out) == {"Drama", "Comedy", "Children's"}
+    drama = out["Drama"]
+    assert (drama.films, drama.rated_films, drama.ratings, drama.raters) == (2, 1, 3, 2)
+    assert drama.mean_rating == pytest.approx(3.0)
+    assert out["Children's"].ratings == 1 and out["Comedy"].films == 1
