@@ -8,10 +8,14 @@ keys that differ only in case would collide as columns.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "map<string,variant>"
+# Scheme and authority of a file URI ('file://', 'hdfs://host:8020'), so paths compare alike.
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def _last_key_wins(m: Column) -> Column:
@@ -61,8 +65,11 @@ def read_infobox_json_array(spark: SparkSession, path: str) -> DataFrame:
     array: ``record_seq = file_rank * 2^32 + position``.  An array file is
     read whole by one task, so large scrapes should be split into many files.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    names = sorted(files.inputFiles())
+    files = spark.read.text(path, wholetext=True).select(
+        F.regexp_replace(F.col("_metadata.file_path"), _SCHEME, "").alias("file"), "value"
+    )
+    # The file list is metadata, not data: it is listed once on the driver.
+    names = sorted(re.sub(_SCHEME, "", n) for n in files.inputFiles())
     rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("file")) - 1
     items = files.select(
         rank.alias("file_rank"),
