@@ -14,6 +14,7 @@ from reelforge.functions import (
     parse_running_time,
     value_text,
 )
+from reelforge.session import checkpoint_root
 from reelforge.operators.records import (
     ALT_TITLE_KEYS,
     FILM_ALL_OF,
@@ -90,7 +91,8 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
 
     Only the values the output needs travel through the dedupe shuffle.  A
     field held (present and not null) by at most 10% of the surviving rows is
-    pruned: its column stays, typed, and is null everywhere.  Text is
+    pruned: its column stays, typed, and is null everywhere.  The surviving
+    rows are checkpointed (eagerly) before the field counts.  Text is
     extracted, then parsed, in separate projections so every regular
     expression runs once per value.
     """
@@ -112,6 +114,11 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
         *[as_string_list(raw(k)).alias(name) for name, k in LIST_FIELDS],
         *[is_present_value(raw(k)).alias(f"p_{slots[k]}") for k in keys],
     )
+    # One row per film id, read twice below (field counts and the output):
+    # written once to the checkpoint folder so bodies are parsed and
+    # deduplicated once, and the lineage is cut.
+    checkpoint_root(staged.sparkSession)
+    staged = staged.checkpoint()
     stats = staged.agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(f"p_{slots[k]}").alias(f"_c{slots[k]}") for k in keys]
     )
