@@ -223,6 +223,24 @@ def validation_reasons(ratings: DataFrame, scale=RATING_SCALE) -> DataFrame:
     return grouped.withColumn("reasons", reasons)
 
 
+def validated_rows(ratings: DataFrame, scale=RATING_SCALE) -> DataFrame:
+    """Every input row with ``reasons`` and ``status`` ('valid' or 'quarantined').
+
+    Of k equal rows, k - 1 carry 'repeat'.
+    """
+    tagged = validation_reasons(ratings, scale)
+    cols = ["user_id", "movie_id", "rating", "rated_epoch"]
+    first = tagged.select(*cols, "reasons")
+    repeats = tagged.filter(F.col("copies") > 1).select(
+        *cols,
+        F.array_append("reasons", F.lit("repeat")).alias("reasons"),
+        F.explode(F.array_repeat(F.lit(1), (F.col("copies") - 1).cast("int"))).alias("_copy"),
+    ).drop("_copy")
+    rows = first.unionByName(repeats)
+    status = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantined"))
+    return rows.withColumn("status", status)
+
+
 def split_validated(ratings: DataFrame, scale=RATING_SCALE) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with reasons).  Of k equal rows, k - 1 carry 'repeat'."""
     tagged = validation_reasons(ratings, scale)

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.session import path_exists
+
 
 def replace_folder(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return the table read back."""
@@ -23,6 +25,15 @@ def replace_folder(spark: SparkSession, df: DataFrame, path: str, partition_by:
     return spark.read.parquet(path)
 
 
+def read_status_partition(spark: SparkSession, path: str, status: str, schema: str) -> DataFrame:
+    """The rows of one ``status`` partition of a table, or none when no row had that status."""
+    part = f"{path}/status={status}"
+    if not path_exists(spark, part):
+        return spark.createDataFrame([], schema)
+    names = [f.name for f in spark.createDataFrame([], schema).schema.fields]
+    return spark.read.parquet(part).select(*names)
+
+
 @dataclass(frozen=True)
 class JdbcTarget:
     """A database table reached over JDBC.  Credentials come from the caller."""

@@ -20,10 +20,12 @@ from reelforge.operators.records import (
     FILM_ALL_OF,
     FILM_ANY_OF,
     FILM_NONE_OF,
+    KEY_PRECEDENCE,
     consolidate_keys,
     dedupe_keep_first,
     filter_by_keys,
     fold_keys_to_map,
+    resolved_value,
     with_imdb_id,
 )
 
@@ -98,8 +100,18 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     """
     keys = _needed_keys()
     slots = {k: f"v{i}" for i, k in enumerate(keys)}
-    films = cleaned_film_records(records).select(
-        "record_seq", "imdb_id", F.struct(*[F.col("rec")[k].alias(slots[k]) for k in keys]).alias("vals")
+    # Each needed field is read straight from the parsed record: a canonical
+    # key by its alias precedence (what consolidation would leave there),
+    # any other key as is.  Alternate titles never feed these fields, so the
+    # full map rewrites of the record are not needed here.
+    precedence = dict(KEY_PRECEDENCE)
+    rec = F.col("rec")
+    films = with_imdb_id(film_records(records)).select(
+        "record_seq",
+        "imdb_id",
+        F.struct(
+            *[(resolved_value(rec, precedence[k]) if k in precedence else rec[k]).alias(slots[k]) for k in keys]
+        ).alias("vals"),
     )
     kept = dedupe_keep_first(films, "imdb_id", "record_seq", ["record_seq", "vals"])
 

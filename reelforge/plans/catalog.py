@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelforge.operators import catalog as C
 from reelforge.plans.inputs import raw_catalog
+from reelforge.operators.sinks import read_status_partition
 from reelforge.session import table_path
 
 
@@ -31,13 +32,15 @@ def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean rows and quarantined rows (with reasons) as tables; return the quarantine."""
+    """Write clean and quarantined rows (with reasons) in one pass; return the quarantine.
+
+    One table partitioned by ``status`` ('clean' or 'quarantined') holds both.
+    """
     tagged = C.quarantine_reasons(raw_catalog(spark, data_dir))
-    clean_path = table_path(spark, "catalog_clean_rows")
-    quarantine_path = table_path(spark, "catalog_quarantine")
-    tagged.filter(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(clean_path)
-    tagged.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path).select("id", "imdb_id", "reasons")
+    path = table_path(spark, "catalog_checked")
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    return read_status_partition(spark, path, "quarantined", "id string, imdb_id string, reasons array<string>")
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelforge.functions import epoch_to_timestamp, to_integer
 from reelforge.operators import catalog as C
 from reelforge.operators import ratings as RT
-from reelforge.operators.sinks import replace_folder
+from reelforge.operators.sinks import read_status_partition, replace_folder
 from reelforge.plans.inputs import raw_catalog, raw_ratings
 from reelforge.plans.movies import build_movies
 from reelforge.session import table_path
@@ -70,10 +70,17 @@ def rating_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write valid and quarantined ratings as tables; return the quarantine with reasons."""
-    valid, quarantined = RT.split_validated(raw_ratings(spark, data_dir))
-    valid.write.mode("overwrite").parquet(table_path(spark, "ratings_valid"))
-    return replace_folder(spark, quarantined, table_path(spark, "ratings_quarantine"))
+    """Write valid and quarantined ratings in one pass; return the quarantine with reasons.
+
+    Both sets go to one table partitioned by ``status`` ('valid' rows carry
+    an empty reason list), so the grouping runs once.
+    """
+    path = table_path(spark, "ratings_validated")
+    RT.validated_rows(raw_ratings(spark, data_dir)).write.mode("overwrite").partitionBy("status").parquet(path)
+    return read_status_partition(
+        spark, path, "quarantined",
+        "user_id bigint, movie_id bigint, rating double, rated_epoch bigint, reasons array<string>",
+    )
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
