@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions import patterns as P
-from reelforge.functions.values import value_text
+from reelforge.functions.values import map_value, quoted, sql_string, value_text, value_text_sql
 
 # The 20 alternate-title keys of a film infobox.
 ALT_TITLE_KEYS = [
@@ -69,32 +69,41 @@ def filter_by_keys(
     return df.filter(cond)
 
 
+def _key_array_sql(keys: Sequence[str]) -> str:
+    return "array(" + ", ".join(sql_string(k) for k in keys) + ")"
+
+
 def fold_keys_to_map(df: DataFrame, keys: Sequence[str], into: str = "alt_titles", col: str = "rec") -> DataFrame:
     """Move ``keys`` out of the record into one ``MAP<STRING,STRING>`` of value texts.
 
     ``into`` is null when the record has none of the keys; ``other_keys``
     counts the keys left in the record.
     """
-    key_array = F.array(*[F.lit(k) for k in keys])
-    rec = F.col(col)
-    folded = F.map_filter(rec, lambda k, v: F.array_contains(key_array, k))
-    kept = F.map_filter(rec, lambda k, v: ~F.array_contains(key_array, k))
-    as_text = F.transform_values(folded, lambda k, v: value_text(v))
+    rec = quoted(col)
+    key_array = _key_array_sql(keys)
+    folded = f"map_filter({rec}, (k, v) -> array_contains({key_array}, k))"
+    kept = f"map_filter({rec}, (k, v) -> NOT array_contains({key_array}, k))"
+    as_text = f"transform_values({folded}, (k, v) -> {value_text_sql('v')})"
     return df.withColumns(
         {
-            into: F.when(F.size(folded) > 0, as_text),
-            "other_keys": F.size(kept).cast("int"),
-            col: kept,
+            into: F.expr(f"CASE WHEN size({folded}) > 0 THEN {as_text} END"),
+            "other_keys": F.expr(f"CAST(size({kept}) AS INT)"),
+            col: F.expr(kept),
         }
     )
 
 
-def resolved_value(rec: Column, precedence: Sequence[str]) -> Column:
+def resolved_value_sql(rec: str, precedence: Sequence[str]) -> str:
+    """SQL text: the value of the first key present in ``precedence`` (JSON null included); null when none."""
+    cases = " ".join(
+        f"WHEN map_contains_key({rec}, {sql_string(k)}) THEN {map_value(rec, k)}" for k in precedence
+    )
+    return f"CASE {cases} END"
+
+
+def resolved_value(rec: str, precedence: Sequence[str]) -> Column:
     """The value of the first key present in ``precedence`` (JSON null included); null when none."""
-    expr = None
-    for key in precedence:
-        expr = F.when(_has(rec, key), rec[key]) if expr is None else expr.when(_has(rec, key), rec[key])
-    return expr
+    return F.expr(resolved_value_sql(rec, precedence))
 
 
 def consolidate_keys(df: DataFrame, rules=KEY_PRECEDENCE, col: str = "rec") -> DataFrame:
@@ -103,23 +112,18 @@ def consolidate_keys(df: DataFrame, rules=KEY_PRECEDENCE, col: str = "rec") -> D
     Alias keys are removed and each canonical key holds the winner's value
     when any of its keys was present.
     """
-    rec = F.col(col)
+    rec = quoted(col)
     all_keys = sorted({k for _, keys in rules for k in keys} | {t for t, _ in rules})
-    key_array = F.array(*[F.lit(k) for k in all_keys])
-    rest = F.map_filter(rec, lambda k, v: ~F.array_contains(key_array, k))
-    winners = F.map_filter(
-        F.map_from_arrays(
-            F.array(*[F.lit(t) for t, _ in rules]),
-            F.array(*[resolved_value(rec, keys) for _, keys in rules]),
-        ),
-        lambda k, v: v.isNotNull(),
-    )
-    return df.withColumn(col, F.map_concat(rest, winners))
+    rest = f"map_filter({rec}, (k, v) -> NOT array_contains({_key_array_sql(all_keys)}, k))"
+    targets = _key_array_sql([t for t, _ in rules])
+    values = "array(" + ", ".join(resolved_value_sql(rec, keys) for _, keys in rules) + ")"
+    winners = f"map_filter(map_from_arrays({targets}, {values}), (k, v) -> v IS NOT NULL)"
+    return df.withColumn(col, F.expr(f"map_concat({rest}, {winners})"))
 
 
 def with_imdb_id(df: DataFrame, link_key: str = "imdb_link", col: str = "rec") -> DataFrame:
     """Add ``imdb_link`` (value text) and ``imdb_id``: 'tt' and exactly the first seven digits."""
-    link = value_text(F.col(col)[link_key])
+    link = value_text(map_value(quoted(col), link_key))
     return df.withColumn("imdb_link", link).withColumn("imdb_id", F.regexp_substr("imdb_link", F.lit(P.IMDB_ID)))
 
 

@@ -14,7 +14,7 @@ from reelforge.functions import (
     parse_running_time,
     value_text,
 )
-from reelforge.session import checkpoint_root
+from reelforge.session import materialize
 from reelforge.operators.records import (
     ALT_TITLE_KEYS,
     FILM_ALL_OF,
@@ -25,9 +25,10 @@ from reelforge.operators.records import (
     dedupe_keep_first,
     filter_by_keys,
     fold_keys_to_map,
-    resolved_value,
+    resolved_value_sql,
     with_imdb_id,
 )
+from reelforge.functions.values import map_value
 
 # Output text columns and the infobox keys they come from.
 TEXT_FIELDS = [("url", "url"), ("imdb_link", "imdb_link"), ("title", "title")]
@@ -94,7 +95,7 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     Only the values the output needs travel through the dedupe shuffle.  A
     field held (present and not null) by at most 10% of the surviving rows is
     pruned: its column stays, typed, and is null everywhere.  The surviving
-    rows are checkpointed (eagerly) before the field counts.  Text is
+    rows are materialized once before the field counts.  Text is
     extracted, then parsed, in separate projections so every regular
     expression runs once per value.
     """
@@ -105,18 +106,17 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     # any other key as is.  Alternate titles never feed these fields, so the
     # full map rewrites of the record are not needed here.
     precedence = dict(KEY_PRECEDENCE)
-    rec = F.col("rec")
+    fields = ", ".join(
+        f"{resolved_value_sql('rec', precedence[k]) if k in precedence else map_value('rec', k)} AS {slots[k]}"
+        for k in keys
+    )
     films = with_imdb_id(film_records(records)).select(
-        "record_seq",
-        "imdb_id",
-        F.struct(
-            *[(resolved_value(rec, precedence[k]) if k in precedence else rec[k]).alias(slots[k]) for k in keys]
-        ).alias("vals"),
+        "record_seq", "imdb_id", F.expr(f"struct({fields})").alias("vals"),
     )
     kept = dedupe_keep_first(films, "imdb_id", "record_seq", ["record_seq", "vals"])
 
-    def raw(key: str) -> Column:
-        return F.col("vals")[slots[key]]
+    def raw(key: str) -> str:
+        return f"vals.{slots[key]}"
 
     text_keys = [k for _, k in TEXT_FIELDS] + [k for _, k, _ in PARSED_FIELDS]
     staged = kept.select(
@@ -127,10 +127,9 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
         *[is_present_value(raw(k)).alias(f"p_{slots[k]}") for k in keys],
     )
     # One row per film id, read twice below (field counts and the output):
-    # written once to the checkpoint folder so bodies are parsed and
+    # written once under the checkpoint folder so bodies are parsed and
     # deduplicated once, and the lineage is cut.
-    checkpoint_root(staged.sparkSession)
-    staged = staged.checkpoint()
+    staged = materialize(staged, "wiki_films")
     stats = staged.agg(
         F.count(F.lit(1)).alias("_n"), *[F.count_if(f"p_{slots[k]}").alias(f"_c{slots[k]}") for k in keys]
     )
@@ -156,4 +155,4 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
 
 def parsed_field(survivors: DataFrame, key: str) -> Column:
     """Value text of ``key`` in the surviving record."""
-    return value_text(F.col("rec")[key])
+    return value_text(map_value("rec", key))

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from reelforge import functions as RF
 from reelforge.functions import collapse_range, list_items, scalar_text, value_kind, value_text
+from reelforge.functions.values import map_value
 from reelforge.functions import patterns as P
 from reelforge.operators import wiki as W
 from reelforge.operators.records import KEY_PRECEDENCE
@@ -31,16 +32,16 @@ def read_infobox_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return kv.select(
         "record_seq",
         "key",
-        value_kind(F.col("value")).alias("value_kind"),
-        scalar_text(F.col("value")).alias("value_text"),
-        list_items(F.col("value")).alias("value_items"),
+        value_kind("value").alias("value_kind"),
+        scalar_text("value").alias("value_text"),
+        list_items("value").alias("value_items"),
     )
 
 
 def flatten_infobox_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text form per infobox value: strings kept, string lists joined by spaces, others null."""
     kv = infobox_records(spark, data_dir).select("record_seq", F.explode("rec").alias("key", "value"))
-    return kv.select("record_seq", "key", value_text(F.col("value")).alias("value_text"))
+    return kv.select("record_seq", "key", value_text("value").alias("value_text"))
 
 
 def filter_film_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def consolidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     films = W.cleaned_film_records(infobox_records(spark, data_dir))
     return films.select(
         "record_seq",
-        *[value_text(F.col("rec")[t]).alias(CONSOLIDATED_NAMES[t]) for t, _ in KEY_PRECEDENCE],
+        *[value_text(map_value("rec", t)).alias(CONSOLIDATED_NAMES[t]) for t, _ in KEY_PRECEDENCE],
     )
 
 
@@ -94,12 +95,12 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     Strings are kept as text and other values as compact JSON.  The key list
     is schema-sized and is the only thing brought to the driver.
     """
-    from reelforge.functions.values import _element_text
+    from reelforge.functions.values import element_text_sql
 
     records = infobox_records(spark, data_dir)
     keys = sorted(r.key for r in records.select(F.explode(F.map_keys("rec")).alias("key")).distinct().collect())
     # Values are turned into text once per record; each column is then a plain lookup.
-    texts = records.select("record_seq", F.transform_values("rec", lambda k, v: _element_text(v)).alias("t"))
+    texts = records.select("record_seq", F.expr(f"transform_values(rec, (k, v) -> {element_text_sql('v')})").alias("t"))
     return texts.select("record_seq", *[F.col("t")[k].alias(k) for k in keys])
 
 
@@ -147,7 +148,7 @@ def wiki_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = W.surviving_records(infobox_records(spark, data_dir))
-    v = F.col("rec")["Box office"]
+    v = map_value("rec", "Box office")
     kind = value_kind(v)
     return survivors.filter(kind.isin("list", "number", "bool", "object")).select(
         "record_seq", "imdb_id", kind.alias("value_kind"), value_text(v).alias("value_text")
@@ -156,14 +157,13 @@ def non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _survivor_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     survivors = W.surviving_records(infobox_records(spark, data_dir))
-    rec = F.col("rec")
     return survivors.select(
         "record_seq",
         "imdb_id",
-        value_text(rec["Box office"]).alias("box_office_text"),
-        value_text(rec["Budget"]).alias("budget_text"),
-        value_text(rec["Release date"]).alias("release_date_text"),
-        value_text(rec["Running time"]).alias("running_time_text"),
+        value_text(map_value("rec", "Box office")).alias("box_office_text"),
+        value_text(map_value("rec", "Budget")).alias("budget_text"),
+        value_text(map_value("rec", "Release date")).alias("release_date_text"),
+        value_text(map_value("rec", "Running time")).alias("running_time_text"),
     )
 
 

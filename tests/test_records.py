@@ -30,7 +30,7 @@ def test_parse_quarantines_non_objects(spark):
 
 def test_duplicate_key_last_wins(spark):
     recs = records_from(spark, ['{"a": 1, "b": 2, "a": 3}'])
-    row = recs.select(value_text(F.col("rec")["a"]).alias("t"), F.col("rec")["a"].cast("int").alias("a")).first()
+    row = recs.select(value_text("rec['a']").alias("t"), F.col("rec")["a"].cast("int").alias("a")).first()
     assert row.a == 3
     assert recs.select(F.size("rec")).first()[0] == 2
 
@@ -72,12 +72,12 @@ def test_consolidate_precedence(spark):
     )
     out = consolidate_keys(recs).orderBy("record_seq")
     rows = out.select(
-        value_text(F.col("rec")["Writer(s)"]).alias("w"),
+        value_text("rec['Writer(s)']").alias("w"),
         F.map_contains_key("rec", "Director").alias("has_dir"),
-        value_text(F.col("rec")["Director"]).alias("d"),
-        value_text(F.col("rec")["Release date"]).alias("r"),
-        value_text(F.col("rec")["Production company(s)"]).alias("p"),
-        value_text(F.col("rec")["Country"]).alias("c"),
+        value_text("rec['Director']").alias("d"),
+        value_text("rec['Release date']").alias("r"),
+        value_text("rec['Production company(s)']").alias("p"),
+        value_text("rec['Country']").alias("c"),
         F.map_contains_key("rec", "Story by").alias("alias_left"),
     ).collect()
     assert rows[0].w == "b" and not rows[0].alias_left
