@@ -132,3 +132,44 @@ def resumable_load(
     else:
         table = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz")
     return table, report
+
+
+class LatestRatingsTable:
+    """A table of current ratings per (user, film) maintained by merging batches.
+
+    Each merge writes a new version folder and then a small pointer naming
+    it, so readers always see a complete version and a merge stopped half
+    way leaves the previous version current.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.pointer = f"{path}/_current"
+
+    def current_version(self) -> str | None:
+        if not path_exists(self.spark, self.pointer):
+            return None
+        row = self.spark.read.schema("version string").json(self.pointer).first()
+        return row.version if row else None
+
+    def read(self) -> DataFrame | None:
+        version = self.current_version()
+        return self.spark.read.parquet(f"{self.path}/{version}") if version else None
+
+    def start_empty(self) -> None:
+        self._point_to("")
+
+    def _point_to(self, version: str) -> None:
+        marker = self.spark.createDataFrame([(version,)], "version string")
+        marker.coalesce(1).write.mode("overwrite").json(self.pointer)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch of rating versions (see ``rating_versions``) into the table by key."""
+        from reelforge.operators.ratings import merge_latest
+
+        current = self.read()
+        rows = batch if current is None else current.unionByName(batch)
+        version = f"v-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
+        merge_latest(rows).write.parquet(f"{self.path}/{version}")
+        self._point_to(version)

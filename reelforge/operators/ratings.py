@@ -363,3 +363,9 @@ def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("raters", F.lit(0)).alias("raters"),
         "mean_rating",
     )
+
+
+def rating_versions(ratings: DataFrame) -> DataFrame:
+    """Non-null ratings as one-version rows, the input of :func:`merge_latest`."""
+    kept = ratings.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    return kept.select("user_id", "movie_id", "rating", "rated_epoch", F.lit(1).cast("bigint").alias("versions"))

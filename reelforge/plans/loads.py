@@ -28,9 +28,14 @@ def source_tag(data_dir: str) -> str:
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the ratings table with every input row; return the table."""
+    """Replace the ratings table with every input row; return the table.
+
+    The load's report (rows read, rows written, seconds) is appended to
+    ``load_reports``.
+    """
     target = FolderTarget(table_path(spark, "ratings"))
-    LD.load_ratings(spark, raw_ratings(spark, data_dir), target)
+    report = LD.load_ratings(spark, raw_ratings(spark, data_dir), target)
+    report.as_frame(spark).write.mode("append").parquet(table_path(spark, "load_reports"))
     return target.read(spark)
 
 

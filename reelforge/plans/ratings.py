@@ -59,7 +59,21 @@ def repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = RT.latest_ratings(raw_ratings(spark, data_dir))
+    """Current rating per user and film, kept in a table that each input file is merged into.
+
+    The table is started empty for the run, then every input file is one
+    batch merged by (user_id, movie_id); the merge is order-free, so the
+    result is the same for any order or split of the batches.
+    """
+    from reelforge.operators.loads import LatestRatingsTable
+    from reelforge.plans.inputs import RATINGS, table_file
+
+    table = LatestRatingsTable(spark, table_path(spark, "latest_user_ratings"))
+    table.start_empty()
+    source = spark.read.parquet(table_file(data_dir, RATINGS))
+    for path in sorted(source.inputFiles()):
+        table.merge(RT.rating_versions(spark.read.parquet(path)))
+    latest = table.read()
     return latest.select(
         "user_id", "movie_id", "rating", epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at"), "versions"
     )

@@ -93,3 +93,18 @@ def test_stream_append_exactly_once(spark):
     for _ in range(2):
         ST.append_ratings(ST.read_rating_stream(spark, f"{src}/*"), table, ckpt).awaitTermination()
     assert spark.read.parquet(table).count() == len(ROWS)
+
+
+def test_latest_table_merges_batches_in_any_order(spark):
+    from reelforge.operators import ratings as RT
+
+    rows = [(1, 1, 4.0, 10), (1, 1, 5.0, 10), (1, 1, 2.0, 5), (2, 1, 3.0, 1), (2, 2, None, 9), (3, None, 4.0, 2)]
+    batches = [spark.createDataFrame(rows[:3], SCHEMA), spark.createDataFrame(rows[3:], SCHEMA)]
+    results = []
+    for order in (batches, batches[::-1]):
+        table = LD.LatestRatingsTable(spark, os.path.join(_scratch(), "latest"))
+        table.start_empty()
+        for b in order:
+            table.merge(RT.rating_versions(b))
+        results.append(sorted(tuple(r) for r in table.read().collect()))
+    assert results[0] == results[1] == [(1, 1, 5.0, 10, 3), (2, 1, 3.0, 1, 1)]
