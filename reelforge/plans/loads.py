@@ -95,3 +95,18 @@ def run_film_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         [(name, int(n), float(seconds)) for name, n in counts], "table_name string, rows_written bigint, seconds double"
     ).write.mode("append").parquet(table_path(spark, "film_etl_runs"))
     return spark.createDataFrame([(name, int(n)) for name, n in counts], "table_name string, rows_written bigint")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the tables the loads above leave behind.
+
+LOADED_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000) AS rated_at
+FROM film_ratings
+"""
+
+RATINGS_BY_YEAR_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000) AS rated_at,
+       CAST(year(make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000)) AS INTEGER) AS rating_year
+FROM film_ratings
+"""

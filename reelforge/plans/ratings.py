@@ -234,3 +234,39 @@ def genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre of the kept catalog rows: films, rated films, ratings, raters and mean rating."""
     catalog = C.clean_catalog(raw_catalog(spark, data_dir)).select("id", "genres")
     return RT.genre_rating_stats(raw_ratings(spark, data_dir), catalog)
+
+REPEAT_RATINGS_SQL = """
+SELECT user_id, movie_id, CAST(count(*) AS BIGINT) AS times,
+       CAST(count(DISTINCT rating) AS BIGINT) AS distinct_ratings,
+       first(rating ORDER BY rated_epoch ASC, rating DESC NULLS LAST) AS first_rating,
+       first(rating ORDER BY rated_epoch DESC, rating DESC NULLS LAST) AS last_rating,
+       CAST(count(*) - count(DISTINCT {'r': rating, 'e': rated_epoch}) AS BIGINT) AS exact_repeats
+FROM film_ratings WHERE movie_id IS NOT NULL
+GROUP BY user_id, movie_id HAVING count(*) >= 2
+"""
+
+APPROX_HEAVY_HITTER_MOVIES_SQL = """
+WITH kept AS (SELECT movie_id FROM film_ratings WHERE movie_id IS NOT NULL),
+     counts AS (SELECT movie_id, count(*) AS n FROM kept GROUP BY movie_id)
+SELECT movie_id, CAST(n AS DOUBLE) AS ratings_estimate FROM counts
+WHERE n >= 0.01 * (SELECT count(*) FROM kept)
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+WITH film_genres AS (
+  SELECT DISTINCT id AS movie_id, genre FROM (
+    SELECT {_CATALOG_ID} AS id,
+           unnest(list_concat(regexp_extract_all(genres, '''name'': ''([^'']*)''', 1),
+                              regexp_extract_all(genres, '''name'': "([^"]*)"', 1))) AS genre
+    FROM film_catalog WHERE adult = 'False')
+  WHERE id IS NOT NULL),
+films AS (SELECT genre, count(*) AS films FROM film_genres GROUP BY genre),
+stats AS (
+  SELECT g.genre, count(DISTINCT r.movie_id) AS rated_films, count(*) AS ratings,
+         count(DISTINCT r.user_id) AS raters, avg(r.rating) AS mean_rating
+  FROM film_ratings r JOIN film_genres g ON r.movie_id = g.movie_id GROUP BY g.genre)
+SELECT f.genre, CAST(f.films AS BIGINT) AS films, CAST(coalesce(s.rated_films, 0) AS BIGINT) AS rated_films,
+       CAST(coalesce(s.ratings, 0) AS BIGINT) AS ratings, CAST(coalesce(s.raters, 0) AS BIGINT) AS raters,
+       s.mean_rating
+FROM films f LEFT JOIN stats s ON f.genre = s.genre
+"""

@@ -52,3 +52,13 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_aggregate(
         spark, data_dir, "daily_rating_counts_stream", ST.daily_counts_stream, ["day", "movie_id"]
     ).select("day", "movie_id", "ratings", "mean_rating")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of what the streams above converge to.
+
+DAILY_RATING_COUNTS_SQL = """
+SELECT CAST(make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000) AS DATE) AS day, movie_id,
+       CAST(count(*) AS BIGINT) AS ratings, avg(rating) AS mean_rating
+FROM film_ratings WHERE movie_id IS NOT NULL GROUP BY 1, 2
+"""

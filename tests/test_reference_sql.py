@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from reelforge.plans import catalog, ratings, wiki
+from reelforge.plans import catalog, loads, ratings, streams, wiki
 
 CASES = [
     ("rating_counts", ratings.rating_counts, ratings.RATING_COUNTS_SQL),
@@ -31,6 +31,15 @@ CASES = [
     ("filter_film_records", wiki.filter_film_records, wiki.FILTER_FILM_RECORDS_SQL),
     ("extract_imdb_id", wiki.extract_imdb_id, wiki.EXTRACT_IMDB_ID_SQL),
     ("dedupe_wiki_first", wiki.dedupe_wiki_first, wiki.DEDUPE_WIKI_FIRST_SQL),
+    ("repeat_ratings", ratings.repeat_ratings, ratings.REPEAT_RATINGS_SQL),
+    ("genre_rating_stats", ratings.genre_rating_stats, ratings.GENRE_RATING_STATS_SQL),
+    ("approx_heavy_hitter_movies", ratings.approx_heavy_hitter_movies, ratings.APPROX_HEAVY_HITTER_MOVIES_SQL),
+    ("load_ratings", loads.load_ratings, loads.LOADED_RATINGS_SQL),
+    ("resume_ratings_load", loads.resume_ratings_load, loads.LOADED_RATINGS_SQL),
+    ("stream_ratings_load", streams.stream_ratings_load, loads.LOADED_RATINGS_SQL),
+    ("export_ratings_by_year", loads.export_ratings_by_year, loads.RATINGS_BY_YEAR_SQL),
+    ("stream_rating_histogram", streams.stream_rating_histogram, ratings.RATING_COUNTS_SQL),
+    ("stream_daily_rating_counts", streams.stream_daily_rating_counts, streams.DAILY_RATING_COUNTS_SQL),
 ]
 
 
