@@ -39,6 +39,8 @@ def _run_aggregate(spark: SparkSession, data_dir: str, name: str, build, keys: l
     query.awaitTermination()
     if not path_exists(spark, f"{table}/changes"):
         raise RuntimeError(f"streaming aggregate {name} produced no output")
+    # Fold the change log into a snapshot so later reads start from it.
+    ST.snapshot_aggregate(spark, table, keys)
     return ST.current_aggregate(spark, table, keys)
 
 

@@ -9,7 +9,9 @@ RocksDB state store is the usual choice at scale).
 Aggregates are written as a change log: each micro-batch appends the groups
 it changed, with their full new values, under its own batch folder (written
 with ``overwrite``, so replaying a batch after a failure is idempotent).
-The current table is the latest row per group across batches.
+The current table is the latest row per group across batches; a snapshot
+of it can be written from time to time so readers start from the snapshot
+instead of the whole log.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from reelforge.functions import epoch_to_timestamp
+from reelforge.session import path_exists
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint"
 
@@ -69,11 +72,47 @@ def upsert_aggregate(aggregated: DataFrame, table: str, checkpoint: str) -> Stre
     )
 
 
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    pointer = f"{table}/_snapshot"
+    if not path_exists(spark, pointer):
+        return None
+    row = spark.read.schema("batch_id bigint").json(pointer).first()
+    return int(row.batch_id) if row else None
+
+
 def current_aggregate(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row per group across the change log."""
+    """The latest row per group: the newest snapshot plus the change batches after it."""
     log = spark.read.parquet(f"{table}/changes")
+    snap = _latest_snapshot(spark, table)
+    if snap is not None:
+        recent = log.filter(F.col("_batch") > F.lit(snap)).drop("batch_id")
+        base = spark.read.parquet(f"{table}/snapshots/batch_id={snap}").withColumn("_batch", F.lit(snap).cast("bigint"))
+        log = base.unionByName(recent)
+    else:
+        log = log.drop("batch_id")
     latest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n", "_batch", "batch_id")
+    return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n", "_batch")
+
+
+def snapshot_aggregate(spark: SparkSession, table: str, keys: list[str]) -> int | None:
+    """Write the current rows as a snapshot so readers skip older change batches.
+
+    The snapshot is tagged with the newest batch it covers and becomes
+    current only when a pointer naming it is written after it; old change
+    batches stay in place (nothing is deleted) but are no longer read.
+    Returns the batch id covered, or None when there is no change yet.
+    """
+    if not path_exists(spark, f"{table}/changes"):
+        return None
+    newest = spark.read.parquet(f"{table}/changes").agg(F.max("_batch")).first()[0]
+    if newest is None or newest == _latest_snapshot(spark, table):
+        return newest
+    current = current_aggregate(spark, table, keys)
+    current.write.mode("overwrite").parquet(f"{table}/snapshots/batch_id={newest}")
+    spark.createDataFrame([(int(newest),)], "batch_id bigint").coalesce(1).write.mode("overwrite").json(
+        f"{table}/_snapshot"
+    )
+    return int(newest)
 
 
 def rating_counts_stream(stream: DataFrame) -> DataFrame:

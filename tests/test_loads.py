@@ -80,6 +80,7 @@ def test_stream_counts_equal_batch_and_survive_restart(spark):
         return {(r.movie_id, r.rating): r["count"] for r in ST.current_aggregate(spark, table, ["movie_id", "rating"]).collect()}
 
     assert run() == {(1, 4.0): 2}
+    assert ST.snapshot_aggregate(spark, table, ["movie_id", "rating"]) is not None
     spark.createDataFrame(ROWS[3:] + [(7, 1, 4.0, 1)], SCHEMA).write.parquet(os.path.join(src, "part2"))
     assert run() == {(1, 4.0): 3, (2, 0.5): 1, (3, 5.0): 1}
     assert run() == {(1, 4.0): 3, (2, 0.5): 1, (3, 5.0): 1}
