@@ -54,8 +54,18 @@ def quarantined_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: st
 
 
 def read_infobox_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of ``(record_seq BIGINT, body STRING)``, one JSON object per row."""
-    return spark.read.parquet(path).select("record_seq", "body")
+    """A Parquet table of ``(record_seq BIGINT, body STRING)``, one JSON object per row.
+
+    Parsing JSON is the costly per-row step.  When the table arrives as
+    fewer input splits than the session can run at once (one large row
+    group, say), rows are spread round-robin over that many partitions
+    first; an input with many splits is read as it is.
+    """
+    df = spark.read.parquet(path).select("record_seq", "body")
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
 
 
 def read_infobox_json_array(spark: SparkSession, path: str) -> DataFrame:

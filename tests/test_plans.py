@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from reelforge.operators import ratings as RT
 from reelforge.plans import catalog, movies, ratings, wiki
+from reelforge.plans.inputs import raw_ratings
 
 PYTHON_EVAL = ("BatchEvalPython", "ArrowEvalPython")
 
@@ -29,7 +31,7 @@ def folder(data_root):
         ratings.user_activity,
         ratings.monthly_rating_volume,
         ratings.repeat_ratings,
-        ratings.latest_user_ratings,
+        lambda spark, folder: RT.latest_ratings(raw_ratings(spark, folder)),
         ratings.orphan_ratings,
         ratings.genre_rating_stats,
     ],
