@@ -151,8 +151,3 @@ def clean_wiki_films(records: DataFrame) -> DataFrame:
     ]
     cols += [keep(k, F.col(name), "array<string>").alias(name) for name, k in LIST_FIELDS]
     return joined.select(*cols)
-
-
-def parsed_field(survivors: DataFrame, key: str) -> Column:
-    """Value text of ``key`` in the surviving record."""
-    return value_text(map_value("rec", key))

@@ -10,7 +10,6 @@ import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelforge.operators import loads as LD
 from reelforge.operators import ratings as RT

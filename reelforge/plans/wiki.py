@@ -14,7 +14,7 @@ from reelforge.operators import wiki as W
 from reelforge.operators.records import KEY_PRECEDENCE
 from reelforge.plans.inputs import infobox_records, raw_infobox
 from reelforge.session import table_path
-from reelforge.sources.infobox import parse_bodies, quarantined_bodies
+from reelforge.sources.infobox import quarantined_bodies
 
 
 def write_infobox_quarantine(spark: SparkSession, data_dir: str) -> str:
