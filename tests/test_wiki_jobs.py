@@ -187,3 +187,83 @@ def test_key_inventory_and_profile(spark, case):
     n = len(first)
     assert all(v[0] == n for v in prof.values())
     assert prof["imdb_id"][1] == sum(1 for k in first if k is not None)
+
+
+FORM_ONE = re.compile(r"\$\d+\.?\d*\s*[mb]illion", re.I)
+FORM_TWO = re.compile(r"\$\d{1,3}(?:,\d{3})+", re.I)
+FORM_A = re.compile(r"\$\s*\d+\.?\d*\s*[mb]illi?on", re.I)
+FORM_B = re.compile(r"\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)", re.I)
+MINUTE_FORMS = [
+    ("exact_minutes", re.compile(r"^\d*\s*minutes$", re.I)),
+    ("starts_m", re.compile(r"^\d*\s*m", re.I)),
+    ("has_m", re.compile(r"\d*\s*m", re.I)),
+]
+
+
+def test_money_and_minute_audits(spark, case):
+    folder, (_, _, first) = case
+    survivors = list(first.values())
+    box = [(seq, text_of(rec.get("Box office"))) for seq, rec, _, _ in survivors]
+    bud = [(seq, re.sub(r"\$.*[-—–](?![a-z])", "$", t)) for seq, t in
+           ((s, text_of(r.get("Budget"))) for s, r, _, _ in survivors) if t is not None]
+    box = [(s, t) for s, t in box if t is not None]
+    cov = {r.field: r for r in wiki.money_form_coverage(spark, folder).collect()}
+    assert cov["Box office"]["values"] == len(box)
+    assert cov["Box office"].form_one == sum(bool(FORM_ONE.search(t)) for _, t in box)
+    assert cov["Box office"].form_two == sum(bool(FORM_TWO.search(t)) for _, t in box)
+    assert cov["Budget"].form_one == sum(bool(FORM_A.search(t)) for _, t in bud)
+    assert cov["Budget"].form_two == sum(bool(FORM_B.search(t)) for _, t in bud)
+    unmatched = {(r.record_seq, r.field): r.value_text for r in wiki.unmatched_money(spark, folder).collect()}
+    want = {(s, "Box office"): t for s, t in box if not FORM_ONE.search(t) and not FORM_TWO.search(t)}
+    want |= {(s, "Budget"): t for s, t in bud if not FORM_A.search(t) and not FORM_B.search(t)}
+    assert unmatched == want
+
+    runs = [(seq, text_of(rec.get("Running time"))) for seq, rec, _, _ in survivors]
+    runs = [(s, t) for s, t in runs if t is not None]
+    row = wiki.running_time_form_coverage(spark, folder).first()
+    assert row["values"] == len(runs)
+    for name, pattern in MINUTE_FORMS:
+        assert row[name] == sum(bool(pattern.search(t)) for _, t in runs)
+    got = {(r.record_seq, r.pattern) for r in wiki.unmatched_running_time(spark, folder).collect()}
+    assert got == {(s, name) for s, t in runs for name, p in MINUTE_FORMS if not p.search(t)}
+
+
+def test_parse_failures_and_collisions(spark, case):
+    folder, (_, films, first) = case
+    want = set()
+    for seq, rec, _, _ in first.values():
+        for field, key, parse in [
+            ("box_office", "Box office", money),
+            ("budget", "Budget", lambda t: money(t, citations=True)),
+            ("release_date", "Release date", release),
+        ]:
+            t = text_of(rec.get(key))
+            if t is not None and parse(t) is None:
+                want.add((seq, field, t))
+        t = text_of(rec.get("Running time"))
+        if t is not None and minutes(t) == 0:
+            want.add((seq, "running_time", t))
+    got = {(r.record_seq, r.field, r.value_text) for r in wiki.parse_failures(spark, folder).collect()}
+    assert got == want
+
+    links = {}
+    for seq, rec, _, imdb_id in films:
+        if imdb_id is not None:
+            links.setdefault(imdb_id, []).append((seq, text_of(rec["imdb_link"])))
+    want = {}
+    for imdb_id, items in links.items():
+        distinct = {t for _, t in items}
+        if len(distinct) >= 2:
+            long_links = sum(1 for t in distinct if re.search(r"tt[0-9]{8,}", t))
+            want[imdb_id] = (len(distinct), long_links, min(s for s, _ in items))
+    got = {r.imdb_id: (r.links, r.long_links, r.first_seq) for r in wiki.id_truncation_collisions(spark, folder).collect()}
+    assert got == want
+
+    kinds = {list: "list", int: "number", float: "number", bool: "bool", dict: "object"}
+    want = {
+        seq: (kinds[type(rec["Box office"])], text_of(rec["Box office"]))
+        for seq, rec, _, _ in first.values()
+        if "Box office" in rec and rec["Box office"] is not None and not isinstance(rec["Box office"], str)
+    }
+    got = {r.record_seq: (r.value_kind, r.value_text) for r in wiki.non_string_values(spark, folder).collect()}
+    assert got == want
