@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import json
 import os
@@ -267,3 +268,40 @@ def test_parse_failures_and_collisions(spark, case):
     }
     got = {r.record_seq: (r.value_kind, r.value_text) for r in wiki.non_string_values(spark, folder).collect()}
     assert got == want
+
+
+def test_full_column_profile(spark, case):
+    folder, (_, _, first) = case
+    n = len(first)
+    held, present = collections.Counter(), set()
+    for _, rec, alt, _ in first.values():
+        for k, v in rec.items():
+            present.add(k)
+            held[k] += v is not None
+        if alt:
+            present.add("alt_titles")
+            held["alt_titles"] += 1
+    present.add("imdb_id")
+    held["imdb_id"] = sum(1 for k in first if k is not None)
+    got = {r.field: (r.rows, r.non_null, r.kept) for r in wiki.wiki_column_profile(spark, folder).collect()}
+    assert got == {f: (n, held[f], held[f] > 0.1 * n) for f in present}
+
+
+def test_scalar_text_and_items(spark, case):
+    folder, (records, _, _) = case
+
+    def scalar(v):
+        if isinstance(v, str):
+            return v
+        if isinstance(v, int) and not isinstance(v, bool):
+            return str(v)
+        return None
+
+    def items(v):
+        if not isinstance(v, list):
+            return None
+        return [x if isinstance(x, str) else json.dumps(x, separators=(",", ":"), ensure_ascii=False) for x in v]
+
+    got = {(r.record_seq, r.key): (r.value_text, r.value_items) for r in wiki.read_infobox_records(spark, folder).collect()}
+    want = {(seq, k): (scalar(v), items(v)) for seq, rec in records for k, v in rec.items()}
+    assert got == want
