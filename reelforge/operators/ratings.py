@@ -231,29 +231,45 @@ def validated_rows(ratings: DataFrame, scale=RATING_SCALE) -> DataFrame:
     tagged = validation_reasons(ratings, scale)
     cols = ["user_id", "movie_id", "rating", "rated_epoch"]
     first = tagged.select(*cols, "reasons")
-    repeats = tagged.filter(F.col("copies") > 1).select(
-        *cols,
-        F.array_append("reasons", F.lit("repeat")).alias("reasons"),
-        F.explode(F.array_repeat(F.lit(1), (F.col("copies") - 1).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    repeats = expand_copies(
+        tagged.filter(F.col("copies") > 1).select(
+            *cols, F.array_append("reasons", F.lit("repeat")).alias("reasons"), (F.col("copies") - 1).alias("_n")
+        ),
+        "_n",
+    )
     rows = first.unionByName(repeats)
     status = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantined"))
     return rows.withColumn("status", status)
 
 
+# Copies produced from one row at a time when a count is turned back into rows.
+COPY_CHUNK = 10_000
+
+
+def expand_copies(df: DataFrame, count: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Each row repeated ``count`` times (the column is dropped).
+
+    A count is first split into chunks of at most ``chunk`` copies; the
+    chunk rows are spread over the shuffle partitions and only then
+    expanded, so a row repeated billions of times neither builds one huge
+    array nor lands in a single task.
+    """
+    n = F.col(count).cast("bigint")
+    chunks = df.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))).alias("_chunk")
+    )
+    sized = chunks.withColumn("_size", F.least(F.lit(chunk).cast("bigint"), n - F.col("_chunk") * F.lit(chunk)))
+    spread = sized.repartition("_chunk", *[c for c in df.columns if c != count])
+    expanded = spread.select("*", F.explode(F.array_repeat(F.lit(1), F.col("_size").cast("int"))).alias("_copy"))
+    return expanded.drop(count, "_chunk", "_size", "_copy")
+
+
 def split_validated(ratings: DataFrame, scale=RATING_SCALE) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with reasons).  Of k equal rows, k - 1 carry 'repeat'."""
-    tagged = validation_reasons(ratings, scale)
+    rows = validated_rows(ratings, scale)
     cols = ["user_id", "movie_id", "rating", "rated_epoch"]
-    first = tagged.select(*cols, "reasons")
-    repeats = tagged.filter(F.col("copies") > 1).select(
-        *cols,
-        F.array_append("reasons", F.lit("repeat")).alias("reasons"),
-        F.explode(F.array_repeat(F.lit(1), (F.col("copies") - 1).cast("int"))).alias("_copy"),
-    ).drop("_copy")
-    rows = first.unionByName(repeats)
-    valid = rows.filter(F.size("reasons") == 0).select(*cols)
-    quarantined = rows.filter(F.size("reasons") > 0)
+    valid = rows.filter(F.col("status") == "valid").select(*cols)
+    quarantined = rows.filter(F.col("status") == "quarantined").select(*cols, "reasons")
     return valid, quarantined
 
 

@@ -135,3 +135,9 @@ def test_genre_rating_stats(spark):
     assert (drama.films, drama.rated_films, drama.ratings, drama.raters) == (2, 1, 3, 2)
     assert drama.mean_rating == pytest.approx(3.0)
     assert out["Children's"].ratings == 1 and out["Comedy"].films == 1
+
+
+def test_expand_copies_in_chunks(spark):
+    df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n bigint")
+    out = collections.Counter(r.k for r in RT.expand_copies(df, "n", chunk=4).collect())
+    assert out == {"a": 25, "b": 1, "c": 10}
