@@ -305,3 +305,10 @@ def test_scalar_text_and_items(spark, case):
     got = {(r.record_seq, r.key): (r.value_text, r.value_items) for r in wiki.read_infobox_records(spark, folder).collect()}
     want = {(seq, k): (scalar(v), items(v)) for seq, rec in records for k, v in rec.items()}
     assert got == want
+
+
+def test_other_keys_counts_non_alternate_keys(spark, case):
+    folder, (records, films, _) = case
+    raw = dict(records)
+    got = {r.record_seq: r.other_keys for r in wiki.fold_alt_titles(spark, folder).collect()}
+    assert got == {seq: sum(1 for k in raw[seq] if k not in ALT_TITLE_KEYS) for seq, _, _, _ in films}
