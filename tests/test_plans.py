@@ -67,3 +67,25 @@ def test_reconciliation_has_no_cartesian_product(spark, folder, job):
     plan = _plan(job(spark, folder))
     assert "CartesianProduct" not in plan
     assert not any(p in plan for p in PYTHON_EVAL)
+
+
+def test_ratings_are_reduced_before_the_movies_join(spark, folder):
+    from reelforge.operators import ratings as RT2
+    from reelforge.plans.movies import build_movies
+
+    plan = _plan(RT2.movies_with_ratings(build_movies(spark, folder), raw_ratings(spark, folder)))
+    join_at = plan.find("Join")
+    assert join_at >= 0
+    # The rating scan feeds a partial aggregate that sits below the join.
+    scan = plan.find("film_ratings")
+    assert scan > join_at and "HashAggregate" in plan[join_at:scan]
+    assert "CartesianProduct" not in plan
+
+
+def test_similarity_uses_grouped_arrow_batches_only(spark, folder):
+    from reelforge.operators.similarity import similar_films
+
+    current = RT.latest_ratings(raw_ratings(spark, folder)).select("user_id", "movie_id", "rating")
+    plan = _plan(similar_films(current))
+    assert "FlatMapGroupsInPandas" in plan
+    assert not any(p in plan for p in PYTHON_EVAL)
