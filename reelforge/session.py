@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES_DIR_CONF = "reelforge.tables.dir"
+TABLES_DIR_CONF = "spark.reelforge.tables.dir"
 
 
 def table_root(spark: SparkSession) -> str:
     """Folder that holds the tables the jobs replace.
 
-    ``reelforge.tables.dir`` wins when set; otherwise the session's warehouse
+    ``spark.reelforge.tables.dir`` wins when set; otherwise the session's warehouse
     folder is used, which on a cluster points at shared storage.
     """
     root = spark.conf.get(TABLES_DIR_CONF, None)
@@ -26,21 +27,23 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The application's own folder below ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  Only when it is unset (a local
-    session, as in tests) is one chosen, under the table root, and
-    registered with the SparkContext so ``DataFrame.checkpoint`` can use it.
+    Spark gives every application a folder of its own there, so all copies of
+    one run lie together and can be removed together once the run's results
+    have been written.  Only a local session, as in tests, may leave the
+    setting out; it then uses a folder under the table root.  On a cluster the
+    default would be a disk that executors do not share, so that is an error.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = f"{table_root(spark)}/_checkpoints"
-    sc.setCheckpointDir(conf)
-    return (sc.getCheckpointDir() or conf).rstrip("/")
+    if not sc.getCheckpointDir():
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if not conf:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            conf = f"{table_root(spark)}/_checkpoints"
+        sc.setCheckpointDir(conf)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

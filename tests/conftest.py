@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("reelforge.tables.dir", str(scratch / "tables"))
+        .config("spark.reelforge.tables.dir", str(scratch / "tables"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
