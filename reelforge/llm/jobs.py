@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelforge.llm.html_text import extract_main_text
+from reelforge.llm.katz import score_texts, train_katz_model
 from reelforge.llm.language_id import identify, train_language_model
 from reelforge.llm.line_dedup import drop_boilerplate_lines
 from reelforge.llm.packing import pack_pieces, token_pieces
 from reelforge.llm.permutation_index import nearest_vectors
+from reelforge.llm.segmentation import sampled_encodings
 from reelforge.llm.simhash import near_duplicate_groups
 from reelforge.llm.url_filter import judge_urls
 from reelforge.llm.vector_file import scaled_components, top_inner_products
@@ -36,6 +38,15 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a bigram model of the documents not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = train_katz_model(docs.filter(fold_of("doc_id", 5) != 1))
+    return score_texts(docs, model).select(
+        "doc_id", (fold_of("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the held-out fold."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang").withColumn("held_out", fold_of("doc_id", 4) == 2)
@@ -90,3 +101,10 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
     return pack_pieces(pieces.drop("ids"), ["doc_id", "piece"])
+
+
+def sample_turn_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four different segmentations of every conversation turn, for fine-tuning with subword noise."""
+    turns = read_table(spark, data_dir, "conversations")
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sampled_encodings(turns, ["conv_id", "turn", "role"], "text", model_file, k=4)
