@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.session import materialize
+
 
 def _line_key(line: Column) -> Column:
     """Lines are compared without surrounding white space."""
@@ -46,7 +48,8 @@ def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.07, min_pages: int
     stay.  A null text stays null, a text of boilerplate alone becomes empty,
     and rows without a site count as one site.  All other columns pass through.
     """
-    sites = boilerplate_lines(docs, ratio, min_pages, text_col, site_col)
+    # Stored first, so that Spark knows its size and need not move the texts if it is small.
+    sites = materialize(boilerplate_lines(docs, ratio, min_pages, text_col, site_col), "boilerplate-lines")
     quoted = ["`" + c.replace("`", "``") + "`" for c in docs.columns]
     whole = docs.select(F.struct("*").alias("doc"))
     text, site = (F.col("doc.`" + c.replace("`", "``") + "`") for c in (text_col, site_col))
