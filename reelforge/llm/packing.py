@@ -26,12 +26,58 @@ from pyspark.sql import functions as F
 from reelforge.session import materialize
 
 END_ID = 0
-# Tokenizers of this kind never join what ASCII white space parts.
 CHUNKS = re.compile(r"[^ \t\n\r]+")
+WORD_END = "</w>"
 MAX_CACHED = 600_000
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
+class ChunkCoder:
+    """Token ids of chunks without white space, as bytes; every distinct word is encoded once.
+
+    The tokenizer lower-cases and never joins letters with a full stop or comma
+    after them, so a word is encoded without these.  Words of letters alone are
+    encoded many at a time and parted again at their last pieces.
+    """
+
+    def __init__(self, tokenizer_file: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], dtype="<u4")
+        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(cuts) != len(words):
+            return self._encode(words)
+        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
+
+    def learn(self, chunks: set[str]) -> None:
+        if len(self.known) > MAX_CACHED:
+            self.known.clear()
+        new, parts = chunks - self.known.keys(), {}
+        for chunk in new:
+            stem, tail = (chunk[:-1], chunk[-1]) if chunk[-1] in ".," and chunk[-2:-1].isalpha() else (chunk, "")
+            # The lower case of a capital sigma depends on its place in the word.
+            parts[chunk] = (stem if "Σ" in stem else stem.lower(), tail)
+        stems = {s for pair in parts.values() for s in pair if s}
+        words = [s for s in stems if s.isalpha()]
+        coded = {"": b""}
+        for first in range(0, len(words), 500):
+            coded.update(zip(words[first:first + 500], self._encode_words(words[first:first + 500])))
+        others = [s for s in stems if not s.isalpha()]
+        coded.update(zip(others, self._encode(others)))
+        self.known.update((chunk, coded[stem] + coded[tail]) for chunk, (stem, tail) in parts.items())
+
+    def encode(self, chunks: list[str]) -> bytes:
+        return b"".join(map(self.known.__getitem__, chunks))
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col: str = "doc_id", text_col: str = "text",
                  with_ids: bool = True) -> DataFrame:
     """Whole texts as token ids with an end id after each, cut into pieces of at most ``size`` ids.
@@ -40,26 +86,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
     piece with the end id alone.  Per piece: the document's id, ``piece`` (from 0),
     ``start`` (ids before it), ``length``, ``ids_crc32`` and ``ids``, both over
     little-endian unsigned 32-bit ids; ``ids`` is null without ``with_ids``.
-    ``tokenizer_file`` must exist under the same path on every executor.
+    The tokenizer is a word-level BPE that drops white space; ``tokenizer_file``
+    must exist under the same path on every executor.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_file(tokenizer_file), {}
+        coder = ChunkCoder(tokenizer_file)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             texts = batch.column(1)
-            for first in range(0, len(texts), 500):
+            for first in range(0, len(texts), 1000):
                 rows = []
-                chunks = [CHUNKS.findall(t or "") for t in texts.slice(first, 500).to_pylist()]
-                if len(known) > MAX_CACHED:
-                    known.clear()
-                new = list({c for words in chunks for c in words} - known.keys())
-                for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(coded.ids, dtype="<u4").tobytes()
+                chunks = [CHUNKS.findall(t or "") for t in texts.slice(first, 1000).to_pylist()]
+                coder.learn({c for words in chunks for c in words})
                 for row, words in enumerate(chunks):
-                    ids = b"".join([*map(known.__getitem__, words), end])
+                    ids = coder.encode(words) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * size)):
                         part = ids[at:at + 4 * size]
                         rows.append((first + row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
@@ -94,7 +135,7 @@ class PackingPlan:
         return self.sequence[slot] + ranks - self.rank[slot], self.offset[slot]
 
 
-def list_patterns(lengths: np.ndarray, size: int, per_length: int = 16) -> np.ndarray:
+def list_patterns(lengths: np.ndarray, size: int, per_length: int = 4) -> np.ndarray:
     """Patterns of up to four documents that fill a sequence as well as the given lengths allow.
 
     Every length is combined with partners spread evenly over the lengths that
