@@ -12,6 +12,7 @@ import html
 import re
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Comments, and elements whose content is never text to read.
@@ -107,7 +108,10 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     return "\n\n".join(between_surge_and_dive(lines, window, 1 if marked else surge))
 
 
-@F.pandas_udf("string")
-def extract_main_text(pages: pd.Series) -> pd.Series:
+def extract_main_text(page: Column) -> Column:
     """Main text of whole pages; a null page counts as an empty one."""
-    return pages.map(main_text)
+    @F.pandas_udf("string")
+    def run(pages: pd.Series) -> pd.Series:
+        return pages.map(main_text)
+
+    return run(page)

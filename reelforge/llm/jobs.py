@@ -75,7 +75,7 @@ def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
     pages = read_table(spark, data_dir, "pages")
-    return pages.select("page_id", "url", extract_main_text("html").alias("text")).withColumn(
+    return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
 
 

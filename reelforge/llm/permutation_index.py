@@ -28,6 +28,8 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.n
 def sample_pivots(vectors: DataFrame, n_pivots: int) -> np.ndarray:
     """``n_pivots`` different vectors at unit length, chosen by a hash of their id."""
     rows = vectors.select("vector", F.xxhash64("id").alias("order")).orderBy("order").limit(n_pivots).collect()
+    if not rows:
+        return np.empty((0, 0))
     pivots = np.unique(np.array([r["vector"] for r in rows], dtype=np.float64), axis=0)
     return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
