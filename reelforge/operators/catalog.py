@@ -20,7 +20,7 @@ DATE_COLUMNS = ["release_date"]
 # Numeric fields whose failed cast marks a row for quarantine.
 NUMBER_COLUMNS = ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
 ADULT_VALUES = ["True", "False"]
-FULL_IMDB_ID = r"^tt[0-9]{7,}$"
+FULL_IMDB_ID = r"^tt[0-9]{7,}\z"
 
 
 def typed_value(name: str) -> Column:

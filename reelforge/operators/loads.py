@@ -49,11 +49,11 @@ def load_ratings(spark: SparkSession, ratings: DataFrame, target, table_name: st
 def export_by_year(spark: SparkSession, ratings: DataFrame, path: str) -> DataFrame:
     """Replace the folder with ratings partitioned by UTC rating year; return it read back.
 
-    No shuffle: each task writes the years it holds, and input that is mostly
-    in time order keeps that to a few files per task.
+    Rows are first brought together by year, with large years split over several
+    tasks, so the number of files follows the size of the data.
     """
     loaded = with_rated_at(ratings).withColumn("rating_year", F.year("rated_at"))
-    loaded.write.mode("overwrite").partitionBy("rating_year").parquet(path)
+    loaded.hint("rebalance", "rating_year").write.mode("overwrite").partitionBy("rating_year").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*LOADED_COLUMNS, F.col("rating_year").cast("int").alias("rating_year"))
 

@@ -355,7 +355,7 @@ def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog genre: films, rated films, ratings, distinct raters and mean rating.
 
     ``catalog`` is the typed catalog (``id``, ``genres``).  The film → genre
-    table is film-sized; each rating meets its film's few genres.
+    table is film-sized; ratings are first reduced to one row per film and rater.
     """
     film_genres = (
         catalog.filter(F.col("id").isNotNull())
@@ -363,12 +363,14 @@ def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         .distinct()
     )
     films = film_genres.groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
-    rated = ratings.filter(F.col("movie_id").isNotNull()).join(film_genres, on="movie_id")
+    pairs = ratings.filter(F.col("movie_id").isNotNull()).groupBy("movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total"))
+    rated = pairs.join(film_genres, on="movie_id")
     stats = rated.groupBy("genre").agg(
         F.count_distinct("movie_id").alias("rated_films"),
-        F.count(F.lit(1)).alias("ratings"),
+        F.sum("n").alias("ratings"),
         F.count_distinct("user_id").alias("raters"),
-        F.avg("rating").alias("mean_rating"),
+        F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating"),
     )
     out = films.join(stats, on="genre", how="left")
     return out.select(

@@ -108,6 +108,25 @@ def matched_pairs_view(pairs: DataFrame) -> DataFrame:
     )
 
 
+def field_agreement(pairs: DataFrame) -> DataFrame:
+    """Per pair that reconciliation keeps, whether the two sources agree on each field; null if one is silent.
+
+    Blank titles and amounts or running times of 0 mean unknown.  Budgets agree
+    within a twentieth of the catalog's, as wiki amounts are rounded.
+    """
+    title = lambda c: F.nullif(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), F.lit(""))
+    amount = lambda c: F.nullif(F.col(c).cast("double"), F.lit(0.0))
+    wiki, catalog = amount("budget_wiki"), amount("budget_kaggle")
+    return pairs.filter(~date_conflict()).select(
+        "imdb_id", "record_seq", F.col("id").alias("kaggle_id"),
+        (title("title_wiki") == title("title_kaggle")).alias("title_agrees"),
+        (F.col("release_date_wiki") == F.col("release_date_kaggle")).alias("release_date_agrees"),
+        (F.year("release_date_wiki") == F.year("release_date_kaggle")).alias("release_year_agrees"),
+        (20 * F.abs(wiki - catalog) <= F.abs(catalog)).alias("budget_agrees"),
+        (amount("running_time") == amount("runtime")).alias("running_time_agrees"),
+    )
+
+
 def source_fill_counts(pairs: DataFrame) -> DataFrame:
     """Per filled column: how many rows took the catalog value, the wiki value or a null."""
     kept = pairs.filter(~date_conflict())

@@ -28,6 +28,11 @@ def match_wiki_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.matched_pairs_view(film_pairs(spark, data_dir))
 
 
+def catalog_wiki_field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reconciled pair, which fields the wiki and the catalog agree on."""
+    return R.field_agreement(film_pairs(spark, data_dir))
+
+
 def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = film_pairs(spark, data_dir)
     return pairs.filter(R.date_conflict()).select(

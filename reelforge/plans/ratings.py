@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.functions import epoch_to_timestamp, to_integer
@@ -120,6 +120,16 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.heavy_hitters(raw_ratings(spark, data_dir), share=0.01)
 
 
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's mean rating per UTC year and its change from the year before."""
+    rated = raw_ratings(spark, data_dir).filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    year = F.year(F.timestamp_seconds("rated_epoch")).alias("rating_year")
+    yearly = rated.groupBy("movie_id", year).agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    # Only the calendar year just before counts: a range of one year, not the previous row.
+    before = Window.partitionBy("movie_id").orderBy("rating_year").rangeBetween(-1, -1)
+    return yearly.withColumn("change", F.col("mean_rating") - F.max("mean_rating").over(before))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over the raw tables.
 
@@ -270,3 +280,12 @@ SELECT f.genre, CAST(f.films AS BIGINT) AS films, CAST(coalesce(s.rated_films, 0
        s.mean_rating
 FROM films f LEFT JOIN stats s ON f.genre = s.genre
 """
+
+RATING_DRIFT_SQL = """
+WITH yearly AS (
+  SELECT movie_id, CAST(year(make_timestamp(rated_epoch * 1000000)) AS INTEGER) AS rating_year,
+         count(*) AS ratings, avg(rating) AS mean_rating
+  FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2)
+SELECT y.*, y.mean_rating - b.mean_rating AS change
+FROM yearly y LEFT JOIN yearly b ON b.movie_id = y.movie_id AND b.rating_year = y.rating_year - 1
+"""

@@ -2,7 +2,8 @@
 
 Each runs its query until the input available now is processed, then
 returns the resulting table.  Tables and checkpoints are kept per input
-folder, so running a job again resumes from its checkpoint.
+folder at fixed places below the table root, so a later run, also in a new
+Spark application, goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelforge.plans.inputs import RATINGS, table_file
 from reelforge.plans.loads import source_tag
-from reelforge.session import checkpoint_root, path_exists, table_path
+from reelforge.session import path_exists, table_path
 from reelforge.streaming import ratings as ST
 
 
@@ -23,7 +24,7 @@ def _ratings_glob(data_dir: str) -> str:
 
 def _locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     tag = source_tag(data_dir)
-    return table_path(spark, f"{name}_{tag}"), f"{checkpoint_root(spark)}/{name}_{tag}"
+    return table_path(spark, f"{name}_{tag}"), table_path(spark, f"_stream_progress/{name}_{tag}")
 
 
 def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid record, one column per key seen in any record (null where absent).
 
     Strings are kept as text and other values as compact JSON.  The key list
-    is schema-sized and is the only thing brought to the driver.
+    is schema-sized and is the only thing brought to the driver.  A key that
+    differs from an earlier one in case alone, or is called like the record's
+    number, gets a column with a numbered suffix (see :func:`column_names`).
     """
     from reelforge.functions.values import element_text_sql
 
@@ -101,7 +103,23 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = sorted(r.key for r in records.select(F.explode(F.map_keys("rec")).alias("key")).distinct().collect())
     # Values are turned into text once per record; each column is then a plain lookup.
     texts = records.select("record_seq", F.expr(f"transform_values(rec, (k, v) -> {element_text_sql('v')})").alias("t"))
-    return texts.select("record_seq", *[F.col("t")[k].alias(k) for k in keys])
+    return texts.select("record_seq", *[F.col("t")[k].alias(name) for k, name in column_names(keys)])
+
+
+def column_names(keys: list[str]) -> list[tuple[str, str]]:
+    """Each key with a column name that no other has, whatever the case; keys in code-point order.
+
+    The first of some colliding keys keeps its name; the next ones end in
+    `` (2)``, `` (3)`` and so on.
+    """
+    used, named = {"record_seq"}, []
+    for key in sorted(keys):
+        name, n = key, 2
+        while name.lower() in used:
+            name, n = f"{key} ({n})", n + 1
+        used.add(name.lower())
+        named.append((key, name))
+    return named
 
 
 def wiki_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,12 +234,15 @@ def _money_forms(t: DataFrame) -> DataFrame:
 def money_form_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Box office and Budget texts match each money form, and neither."""
     forms = _money_forms(_survivor_texts(spark, data_dir))
-    return forms.groupBy("field").agg(
+    counts = forms.groupBy("field").agg(
         F.count(F.lit(1)).alias("values"),
         F.count_if("form_one").alias("form_one"),
         F.count_if("form_two").alias("form_two"),
         F.count_if(~F.col("form_one") & ~F.col("form_two")).alias("neither"),
     )
+    # A field without any text still has its row.
+    fields = spark.createDataFrame([("Box office",), ("Budget",)], "field string")
+    return fields.join(counts, on="field", how="left").na.fill(0)
 
 
 def unmatched_money(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.operators.catalog import CATALOG_COLUMNS
 
 # Cell texts that mean "missing" in the catalog file.
 CATALOG_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
 
-RATINGS_CSV_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint"
+RATINGS_CSV_COLUMNS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"), ("rated_epoch", "bigint")]
 
 
 def read_catalog_csv(spark: SparkSession, path: str, null_tokens=None) -> DataFrame:
@@ -18,26 +19,25 @@ def read_catalog_csv(spark: SparkSession, path: str, null_tokens=None) -> DataFr
     Quoted fields may hold commas, doubled quotes and line breaks, so the
     file is read with ``multiLine`` (one task per file: large catalogs
     should arrive as several files).  Typing is left to the catalog
-    operators, which cast per value.  The listed tokens become null.
+    operators, which cast per value.  Columns are found by their header.  The listed tokens become null.
     """
-    schema = ", ".join(f"`{c}` string" for c in CATALOG_COLUMNS)
     df = (
-        spark.read.schema(schema)
-        .option("header", "true")
+        spark.read.option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
+        .select(*CATALOG_COLUMNS)
     )
     tokens = CATALOG_NULL_TOKENS if null_tokens is None else null_tokens
     return df.replace(list(tokens), None) if tokens else df
 
 
 def read_ratings_csv(spark: SparkSession, path: str, header_names=("userId", "movieId", "rating", "timestamp")) -> DataFrame:
-    """The ratings file (``userId,movieId,rating,timestamp``) with a fixed schema.
+    """The ratings file with a fixed schema; ``header_names`` are its columns, in any order.
 
     Lines are independent, so the file splits across many tasks; a malformed
     number becomes null instead of failing the load.
     """
-    del header_names
-    return spark.read.schema(RATINGS_CSV_SCHEMA).option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    lines = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    return lines.select(*[F.col(f"`{name}`").try_cast(kind).alias(column) for name, (column, kind) in zip(header_names, RATINGS_CSV_COLUMNS)])

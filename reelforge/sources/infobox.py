@@ -28,6 +28,26 @@ def _last_key_wins(m: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(m), m).otherwise(F.map_from_entries(deduped))
 
 
+def body_record(body: Column) -> Column:
+    """The body as a map, or null unless the whole body is one JSON object.
+
+    ``from_json`` alone accepts quotes of the wrong kind and text after the
+    object.  As the first of two items of an array the body must end where it
+    should, or the second item is not found.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == "end") & F.get(items, F.lit(0)).startswith("{")
+    return F.when(whole, F.from_json(body, RECORD_SCHEMA))
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let a key that occurs twice in a nested object have its last value.
+
+    Spark offers this as a session setting only; by default such a body is an error.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
     """Parse each body once; ``rec`` is null when the body is not one JSON object.
 
@@ -36,9 +56,10 @@ def parse_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "b
     optimizer copies the whole ``from_json`` call into every pushed-down
     predicate and field lookup, and each body would be parsed many times.
     """
+    keep_last_of_repeated_keys(raw.sparkSession)
     parsed = raw.select(
         F.col(seq_col).alias("record_seq"),
-        F.explode(F.array(F.from_json(F.col(body_col), RECORD_SCHEMA))).alias("_parsed"),
+        F.explode(F.array(body_record(F.col(body_col)))).alias("_parsed"),
     )
     return parsed.select("record_seq", _last_key_wins(F.col("_parsed")).alias("rec"))
 
@@ -49,8 +70,8 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 
 def quarantined_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
     """Bodies that do not parse as one JSON object, with their position."""
-    rec = F.from_json(F.col(body_col), RECORD_SCHEMA)
-    return raw.filter(rec.isNull()).select(F.col(seq_col).alias("record_seq"), F.col(body_col).alias("body"))
+    keep_last_of_repeated_keys(raw.sparkSession)
+    return raw.filter(body_record(F.col(body_col)).isNull()).select(F.col(seq_col).alias("record_seq"), F.col(body_col).alias("body"))
 
 
 def read_infobox_table(spark: SparkSession, path: str) -> DataFrame:
@@ -72,7 +93,8 @@ def read_infobox_json_array(spark: SparkSession, path: str) -> DataFrame:
     """JSON files each holding one array of objects, as ``(record_seq, body)``.
 
     Scrape order is the file order (sorted paths) then the position in the
-    array: ``record_seq = file_rank * 2^32 + position``.  An array file is
+    array: ``record_seq = file_rank * 2^32 + position``.  Items are kept as their
+    own text, so one odd record cannot spoil its file.  An array file is
     read whole by one task, so large scrapes should be split into many files.
     """
     files = spark.read.text(path, wholetext=True).select(
@@ -83,9 +105,9 @@ def read_infobox_json_array(spark: SparkSession, path: str) -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("file")) - 1
     items = files.select(
         rank.alias("file_rank"),
-        F.posexplode(F.from_json("value", "array<variant>")).alias("pos", "item"),
+        F.posexplode(F.from_json("value", "array<string>")).alias("pos", "body"),
     )
     return items.select(
         (F.col("file_rank") * F.lit(1 << 32) + F.col("pos")).cast("bigint").alias("record_seq"),
-        F.to_json("item").alias("body"),
+        "body",
     )
