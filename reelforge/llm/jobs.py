@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
 from reelforge.llm.html_text import extract_main_text
 from reelforge.llm.katz import score_texts, train_katz_model
 from reelforge.llm.language_id import identify, train_language_model
@@ -74,7 +75,7 @@ def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = in_small_batches(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", extract_main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
 

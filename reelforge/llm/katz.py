@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
 from reelforge.session import materialize
 
 END, START = xxhash.xxh64_intdigest(b" end"), xxhash.xxh64_intdigest(b" start")
@@ -73,7 +74,7 @@ def token_rows(docs: DataFrame, order: int, id_col: str, text_col: str) -> DataF
                 table = pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names)
                 yield from (table.slice(at, 100_000) for at in range(0, len(row), 100_000))
 
-    wanted = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    wanted = in_small_batches(docs).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = wanted.schema["id"].dataType.simpleString()
     rows = wanted.mapInArrow(run, f"id {kind}, " + ", ".join(f"{n} long" for n in names[1:]))
     return rows.withColumn("context1", F.lit(0).cast("long"))

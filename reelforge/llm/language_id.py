@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
+
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 N_FEATURES = 4096
@@ -76,7 +78,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     not depend on the order of the rows.  Rows without a language or without a
     letter teach nothing.
     """
-    rows = docs.select(F.xxhash64(id_col).alias("order"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = in_small_batches(docs).select(F.xxhash64(id_col).alias("order"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 1.3 * rows_per_language / n))])

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
 from reelforge.session import materialize
 
 END_ID = 0
@@ -110,7 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
                     [batch.column(0).take(pa.array(source)), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
                     [id_col, "piece", "start", "length", "ids_crc32", "ids"])
 
-    wanted = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    wanted = in_small_batches(docs).select(F.col(id_col), F.col(text_col).cast("string"))
     kind = wanted.schema[0].dataType.simpleString()
     return wanted.mapInArrow(cut, f"`{id_col}` {kind}, {PIECE_SCHEMA}")
 

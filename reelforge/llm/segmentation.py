@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
+
 SPACE = "▁"
 MAX_CACHED = 200_000
 
@@ -165,7 +167,7 @@ def sampled_encodings(rows: DataFrame, key_cols: Sequence[str], text_col: str, m
                 keys = [part.column(i + 2).take(pa.array(source)) for i in range(len(key_cols))]
                 yield pa.RecordBatch.from_arrays([*keys, *columns], [*key_cols, "sample", "ids", "log_prob", "log_inclusion"])
 
-    wanted = rows.select(F.xxhash64(F.lit(seed), *key_cols).alias("_noise"), F.col(text_col).alias("_text"), *key_cols)
+    wanted = in_small_batches(rows).select(F.xxhash64(F.lit(seed), *key_cols).alias("_noise"), F.col(text_col).alias("_text"), *key_cols)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema[2:])
     return wanted.mapInArrow(run, f"{kinds}, sample int, ids array<int>, log_prob double, log_inclusion double")
 

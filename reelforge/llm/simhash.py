@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.llm.batches import in_small_batches
 from reelforge.session import materialize
 
 WORDS = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -145,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     whole text if it has fewer.  Null texts and texts without a word have
     fingerprint 0, which is linked like any other.
     """
-    known = docs.filter(F.col(id_col).isNotNull())
+    known = in_small_batches(docs).filter(F.col(id_col).isNotNull())
     marked = materialize(known.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "fingerprints")
     prints = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("node")), "distinct-fingerprints")
     found = components(near_fingerprints(prints, max_bits))
