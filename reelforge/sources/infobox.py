@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "map<string,variant>"
@@ -18,50 +18,40 @@ RECORD_SCHEMA = "map<string,variant>"
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
-def _last_key_wins(m: Column) -> Column:
-    """Drop earlier entries of a key that occurs twice, so the last occurrence counts."""
-    keys = F.map_keys(m)
-    deduped = F.filter(
-        F.map_entries(m),
-        lambda e, i: F.array_position(F.slice(keys, i + 2, F.greatest(F.size(m), F.lit(1))), e["key"]) == 0,
-    )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(m), m).otherwise(F.map_from_entries(deduped))
-
-
-def body_record(body: Column) -> Column:
-    """The body as a map, or null unless the whole body is one JSON object.
-
-    ``from_json`` alone accepts quotes of the wrong kind and text after the
-    object.  As the first of two items of an array the body must end where it
-    should, or the second item is not found.
-    """
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
-    whole = (F.size(items) == 2) & (F.get(items, F.lit(1)) == "end") & F.get(items, F.lit(0)).startswith("{")
-    return F.when(whole, F.from_json(body, RECORD_SCHEMA))
-
-
 def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Let a key that occurs twice in a nested object have its last value.
+    """Let a key that occurs twice in an object have its last value.
 
     Spark offers this as a session setting only; by default such a body is an error.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
-    """Parse each body once; ``rec`` is null when the body is not one JSON object.
+def with_records(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
+    """``(record_seq, body, rec)``; ``rec`` is null unless the whole body is one JSON object.
+
+    The body is read as the first of two items of an array.  It must end where
+    it should, or the second item is not found; read on its own, text after the
+    object would go unnoticed.
 
-    The parsed map comes out of a one-element ``explode`` so that later
-    filters and projections refer to it as a column: without that barrier the
-    optimizer copies the whole ``from_json`` call into every pushed-down
-    predicate and field lookup, and each body would be parsed many times.
+    Both steps come out of a one-element ``explode`` so that later filters and
+    projections refer to a column: without that barrier the optimizer copies the
+    whole ``from_json`` call into every pushed-down predicate and field lookup,
+    and each body would be parsed many times.
     """
     keep_last_of_repeated_keys(raw.sparkSession)
-    parsed = raw.select(
-        F.col(seq_col).alias("record_seq"),
-        F.explode(F.array(body_record(F.col(body_col)))).alias("_parsed"),
+    wrapped = F.concat(F.lit("["), F.col(body_col), F.lit(',"end"]'))
+    items = raw.select(
+        F.col(seq_col).alias("record_seq"), F.col(body_col).alias("body"),
+        F.explode(F.array(F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"}))).alias("_items"),
     )
-    return parsed.select("record_seq", _last_key_wins(F.col("_parsed")).alias("rec"))
+    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == "end")
+    rec = F.when(whole, F.try_variant_get(F.get("_items", F.lit(0)), "$", RECORD_SCHEMA))
+    return items.select("record_seq", "body", F.explode(F.array(rec)).alias("rec"))
+
+
+def parse_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
+    """Parse each body once; ``rec`` is null when the body is not one JSON object."""
+    return with_records(raw, seq_col, body_col).select("record_seq", "rec")
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -70,8 +60,7 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 
 def quarantined_bodies(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "body") -> DataFrame:
     """Bodies that do not parse as one JSON object, with their position."""
-    keep_last_of_repeated_keys(raw.sparkSession)
-    return raw.filter(body_record(F.col(body_col)).isNull()).select(F.col(seq_col).alias("record_seq"), F.col(body_col).alias("body"))
+    return with_records(raw, seq_col, body_col).filter(F.col("rec").isNull()).select("record_seq", "body")
 
 
 def read_infobox_table(spark: SparkSession, path: str) -> DataFrame:
