@@ -101,7 +101,7 @@ def word_tokenizer() -> str:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), word_tokenizer(), with_ids=False)
-    return pack_pieces(pieces.drop("ids"), ["doc_id", "piece"])
+    return pack_pieces(pieces.drop("ids"))
 
 
 def sample_turn_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

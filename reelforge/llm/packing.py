@@ -210,19 +210,20 @@ def plan_packing(histogram: dict[int, int], size: int) -> PackingPlan:
     return PackingPlan(*np.array(sorted(slots), dtype=np.int64).T, sequence)
 
 
-def pack_pieces(pieces: DataFrame, key_cols: list[str], size: int = 2048, rows_per_bucket: int = 100_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, size: int = 2048, rows_per_bucket: int = 100_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: no piece is cut, dropped or overlapped.
 
-    ``pieces`` has ``length`` (1 to ``size``), and ``key_cols`` that tell its rows
-    apart.  Each sequence is filled from 0 on without a gap.  Pieces of one length
-    are numbered in buckets of about ``rows_per_bucket``, so a very common length
-    is shared by many tasks.  What reaches the driver is one count per length and
-    the plan, both bounded by ``size``.
+    ``pieces`` has ``length`` (1 to ``size``); other columns may hold anything,
+    and repeated rows are packed like others.  Each sequence is filled from 0 on
+    without a gap.  The pieces are stored with a row number, and only that and the
+    length are ranked and placed; token ids meet their places in one last join.
+    Pieces of one length are ranked in buckets of about ``rows_per_bucket``, so a
+    very common length is shared by many tasks.  What reaches the driver is one
+    count per length and the plan, both bounded by ``size``.
     """
-    stored = materialize(pieces, "pieces")
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("row_no")), "pieces")
     n_buckets = max(1, math.ceil(stored.count() / rows_per_bucket))
-    keyed = stored.select(F.struct("*").alias("row"), "length", F.pmod(F.xxhash64(*key_cols), F.lit(n_buckets)).alias("bucket"), *[
-        F.col(c).alias(f"key{i}") for i, c in enumerate(key_cols)])
+    keyed = stored.select("row_no", "length", F.pmod(F.xxhash64("row_no"), F.lit(n_buckets)).alias("bucket"))
     counts = keyed.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = counts.select("length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
@@ -233,8 +234,10 @@ def pack_pieces(pieces: DataFrame, key_cols: list[str], size: int = 2048, rows_p
         sequence, offset = plan.place(lengths.to_numpy(), ranks.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    order = Window.partitionBy("length", "bucket").orderBy(*[f"key{i}" for i in range(len(key_cols))])
+    order = Window.partitionBy("length", "bucket").orderBy("row_no")
     ranked = keyed.withColumn("rank", F.row_number().over(order) - 1).join(shifts, ["length", "bucket"])
-    placed = ranked.select("row", place("length", F.col("rank") + F.col("shift")).alias("at"))
+    places = ranked.select("row_no", place("length", F.col("rank") + F.col("shift")).alias("at"))
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    return placed.select(*[F.col(f"row.`{c}`") for c in kept], "at.sequence_id", "at.offset")
+    # Hashing the narrow side leaves the wide one unsorted.
+    return stored.select("row_no", "row").join(places.hint("shuffle_hash"), "row_no").select(
+        *[F.col(f"row.`{c}`") for c in kept], "at.sequence_id", "at.offset")

@@ -135,7 +135,7 @@ def test_packing_keeps_every_token_once_without_gaps(make_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ODD + ["It's we'll, O'Neill's. end.", "ΟΔΟΣ, Σ. ΑΣ.", "a,b .. c... 3.5, É.", "<|endoftext|> x"] + [f"doc {i} " * i for i in range(40)]
-    rows = pack_pieces(token_pieces(make_docs(texts), path, size=64), ["doc_id", "piece"], size=64, rows_per_bucket=50).collect()
+    rows = pack_pieces(token_pieces(make_docs(texts), path, size=64), size=64, rows_per_bucket=50).collect()
     tokenizer, places = Tokenizer.from_file(path), {}
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -149,6 +149,8 @@ def test_packing_keeps_every_token_once_without_gaps(make_docs):
         parts.sort()
         assert [o for o, _ in parts] == [0, *itertools.accumulate(n for _, n in parts[:-1])] and sum(n for _, n in parts) <= 64
     assert len(places) <= math.ceil(sum(r.length for r in rows) / 64) + 1
+    repeated = make_docs(["same words"] * 5).selectExpr("cast(null as long) doc_id", "text")
+    assert len({(r.sequence_id, r.offset) for r in pack_pieces(token_pieces(repeated, path)).collect()}) == 5
 
 
 def test_plans_come_close_to_the_fewest_sequences():
