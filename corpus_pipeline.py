@@ -36,7 +36,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise what is left and pack it into sequences of 2048 tokens."""
-    return pack_pieces(token_pieces(docs, word_tokenizer()), ["doc_id", "piece"])
+    return pack_pieces(token_pieces(docs, word_tokenizer()))
 
 
 STAGES = [
