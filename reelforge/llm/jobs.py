@@ -104,8 +104,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"))
 
 
-def sample_turn_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four different segmentations of every conversation turn, for fine-tuning with subword noise."""
-    turns = read_table(spark, data_dir, "conversations")
+def sample_document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four different segmentations of every document, for training with subword noise."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sampled_encodings(turns, ["conv_id", "turn", "role"], "text", model_file, k=4)
+    return sampled_encodings(read_table(spark, data_dir, "documents"), ["doc_id"], "text", model_file, k=4)
