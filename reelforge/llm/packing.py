@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import os
 import re
+import string
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,51 +31,65 @@ from reelforge.session import materialize
 END_ID = 0
 CHUNKS = re.compile(r"[^ \t\n\r]+")
 WORD_END = "</w>"
-MAX_CACHED = 600_000
+# Once so many words are cached, those not used again until as many more have come are forgotten.
+MAX_CACHED = 150_000
+# Punctuation that the tokenizer parts from a word before it; an apostrophe can begin a piece such as 's.
+MARKS = string.punctuation.replace("'", "")
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 class ChunkCoder:
     """Token ids of chunks without white space, as bytes; every distinct word is encoded once.
 
-    The tokenizer lower-cases and never joins letters with a full stop or comma
-    after them, so a word is encoded without these.  Words of letters alone are
-    encoded many at a time and parted again at their last pieces.
+    The tokenizer lower-cases and never joins letters with punctuation after
+    them, so a word is encoded without its marks.  Lower-case words of letters
+    alone skip the tokenizer's normaliser and pattern, which would not change
+    them; they are encoded many at a time and parted again at their last pieces.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_file), {}
+        self.tokenizer, self.plain = Tokenizer.from_file(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
+        self.known, self.older = {"": b""}, {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _unknown(self, texts: set[str]) -> set[str]:
+        """Those of ``texts`` not encoded yet; the others are kept for longer."""
+        new = texts - self.known.keys()
+        found = new & self.older.keys()
+        self.known.update((text, self.older[text]) for text in found)
+        return new - found
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.frombuffer(self._encode([" ".join(words)])[0], dtype="<u4")
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
         cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        if len(cuts) != len(words):
-            return self._encode(words)
         return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
 
     def learn(self, chunks: set[str]) -> None:
         if len(self.known) > MAX_CACHED:
-            self.known.clear()
-        new, parts = chunks - self.known.keys(), {}
-        for chunk in new:
-            stem, tail = (chunk[:-1], chunk[-1]) if chunk[-1] in ".," and chunk[-2:-1].isalpha() else (chunk, "")
+            self.known, self.older = {"": b""}, self.known
+        known, parts = self.known, []
+        for chunk in self._unknown(chunks):
+            stem = chunk.rstrip(MARKS)
+            if not stem.isalpha():
+                stem = chunk
             # The lower case of a capital sigma depends on its place in the word.
-            parts[chunk] = (stem if "Σ" in stem else stem.lower(), tail)
-        stems = {s for pair in parts.values() for s in pair if s}
-        words = [s for s in stems if s.isalpha()]
-        coded = {"": b""}
+            parts.append((chunk, stem if "Σ" in stem else stem.lower(), chunk[len(stem):]))
+        words, others = [], []
+        for stem in self._unknown({s for _, *pair in parts for s in pair}):
+            plain = stem.isalpha() and "Σ" not in stem and unicodedata.is_normalized("NFC", stem)
+            (words if plain else others).append(stem)
         for first in range(0, len(words), 500):
-            coded.update(zip(words[first:first + 500], self._encode_words(words[first:first + 500])))
-        others = [s for s in stems if not s.isalpha()]
-        coded.update(zip(others, self._encode(others)))
-        self.known.update((chunk, coded[stem] + coded[tail]) for chunk, (stem, tail) in parts.items())
+            some = words[first:first + 500]
+            known.update(zip(some, self._encode_words(some), strict=True))
+        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((text, np.array(e.ids, dtype="<u4").tobytes()) for text, e in zip(others, coded))
+        known.update([(chunk, known[stem] + known[tail]) for chunk, stem, tail in parts])
 
     def encode(self, chunks: list[str]) -> bytes:
         return b"".join(map(self.known.__getitem__, chunks))
@@ -96,9 +112,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             texts = batch.column(1)
-            for first in range(0, len(texts), 1000):
+            for first in range(0, len(texts), 250):
                 rows = []
-                chunks = [CHUNKS.findall(t or "") for t in texts.slice(first, 1000).to_pylist()]
+                chunks = [CHUNKS.findall(t or "") for t in texts.slice(first, 250).to_pylist()]
                 coder.learn({c for words in chunks for c in words})
                 for row, words in enumerate(chunks):
                     ids = coder.encode(words) + end

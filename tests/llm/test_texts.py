@@ -134,7 +134,8 @@ def test_packing_keeps_every_token_once_without_gaps(make_docs):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ODD + ["It's we'll, O'Neill's. end.", "ΟΔΟΣ, Σ. ΑΣ.", "a,b .. c... 3.5, É.", "<|endoftext|> x"] + [f"doc {i} " * i for i in range(40)]
+    texts = ODD + ["It's we'll, O'Neill's. end.", "ΟΔΟΣ, Σ. ΑΣ.", "a,b .. c... 3.5, É.", "<|endoftext|> x",
+        "end&&& End,$$$ end!' it's, x<| \u1112\u1161\u11ab \u212b \u0958\u0915 \uf900 İstanbul ǅ e\u0301t\u00e9."] + [f"doc {i} " * i for i in range(40)]
     rows = pack_pieces(token_pieces(make_docs(texts), path, size=64), size=64, rows_per_bucket=50).collect()
     tokenizer, places = Tokenizer.from_file(path), {}
     for i, text in enumerate(texts):
