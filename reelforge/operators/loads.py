@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelforge.operators.ratings import with_rated_at
+from reelforge.operators.ratings import merge_latest, rating_versions, with_rated_at
 from reelforge.operators.sinks import FolderTarget, observed_write
 from reelforge.session import path_exists
+from reelforge.sources.files import list_files, read_files
 
 LOADED_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -58,33 +61,24 @@ def export_by_year(spark: SparkSession, ratings: DataFrame, path: str) -> DataFr
     return back.select(*LOADED_COLUMNS, F.col("rating_year").cast("int").alias("rating_year"))
 
 
-# Batches of the restartable load: one per UTC calendar year of the rating
-# time, plus one for times before the first year, one after the last, and one
-# for a missing time.  The list depends on nothing but these bounds, so every
-# run of the job sees the same batches.
-FIRST_BATCH_YEAR = 1996
-LAST_BATCH_YEAR = 2026
+COMMIT_SCHEMA = "batch string, rows bigint, files array<string>, committed_at timestamp_ntz"
+BATCH_BYTES = 256 * 2**30
 
 
-def _epoch(year: int) -> int:
-    return int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+def plan_batches(sizes: dict[str, int], batch_bytes: int) -> dict[str, list[str]]:
+    """Files in batches of about ``batch_bytes``, each named after the files it holds."""
+    batches, room = [], 0
+    for name, size in sizes.items():
+        if not batches or size > room:
+            batches.append([])
+            room = batch_bytes
+        batches[-1].append(name)
+        room -= size
+    return {hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]: files for files in batches}
 
 
-def load_batches() -> list[tuple[str, object]]:
-    epoch = F.col("rated_epoch")
-    batches: list[tuple[str, object]] = [("before", epoch < F.lit(_epoch(FIRST_BATCH_YEAR)))]
-    for year in range(FIRST_BATCH_YEAR, LAST_BATCH_YEAR + 1):
-        batches.append((str(year), (epoch >= F.lit(_epoch(year))) & (epoch < F.lit(_epoch(year + 1)))))
-    batches.append(("after", epoch >= F.lit(_epoch(LAST_BATCH_YEAR + 1))))
-    batches.append(("missing", epoch.isNull()))
-    return batches
-
-
-COMMIT_SCHEMA = "batch string, rows bigint, committed_at timestamp_ntz"
-
-
-def committed_batches(spark: SparkSession, target: str) -> dict[str, int]:
-    """Batches whose commit marker exists beside the target, with their row counts."""
+def committed_batches(spark: SparkSession, target: str) -> dict[str, list[str]]:
+    """The files of every batch whose commit marker exists beside the target."""
     commits = f"{target}/_commits"
     if not path_exists(spark, commits):
         return {}
@@ -92,34 +86,31 @@ def committed_batches(spark: SparkSession, target: str) -> dict[str, int]:
         rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(commits).collect()
     except AnalysisException:
         return {}
-    return {r.batch: r.rows for r in rows}
+    return {r.batch: r.files for r in rows}
 
 
 def resumable_load(
-    spark: SparkSession, ratings: DataFrame, target: str, stop_after: int | None = None
+    spark: SparkSession, source: str, target: str, batch_bytes: int = BATCH_BYTES, stop_after: int | None = None
 ) -> tuple[DataFrame, dict]:
-    """Load ratings batch by batch so a stopped load can simply be run again.
+    """Load the rating files under ``source`` in batches, so a stopped load can simply be run again.
 
-    Each batch is written to its own folder with ``overwrite`` (which also
-    discards whatever a stopped attempt left there), and only after that
-    write commits is a marker for the batch written to ``_commits`` beside
-    the data.  A restart skips batches with a marker.  The table is the
-    committed batch folders; the filter of a batch is a range on the rating
-    time, which Parquet row-group statistics prune.
+    A batch is a group of whole files, so every row is read once.  It is
+    written to its own folder with ``overwrite`` (which also discards whatever
+    a stopped attempt left there), and only after that write commits is a
+    marker with the names of its files written to ``_commits`` beside the data.
+    A restart groups only files that no marker names.  The table is the
+    committed batch folders.
 
     ``stop_after`` ends the run after that many new batches (to exercise a
     restart).  Returns the table and this run's report.
     """
-    done = committed_batches(spark, target)
+    done = {file for files in committed_batches(spark, target).values() for file in files}
+    left = {name: size for name, size in list_files(spark, source).items() if name not in done}
     loaded_rows, loaded_batches = 0, []
-    for name, cond in load_batches():
-        if name in done:
-            continue
-        if stop_after is not None and len(loaded_batches) >= stop_after:
-            break
-        rows, _ = observed_write(with_rated_at(ratings.filter(cond)), FolderTarget(f"{target}/data/batch={name}"))
+    for name, files in list(plan_batches(left, batch_bytes).items())[:stop_after]:
+        rows, _ = observed_write(with_rated_at(read_files(spark, files)), FolderTarget(f"{target}/data/batch={name}"))
         marker = spark.createDataFrame(
-            [(name, rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
+            [(name, rows, files, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMIT_SCHEMA
         )
         marker.coalesce(1).write.mode("overwrite").json(f"{target}/_commits/{name}")
         loaded_rows += rows
@@ -137,9 +128,9 @@ def resumable_load(
 class LatestRatingsTable:
     """A table of current ratings per (user, film) maintained by merging batches.
 
-    Each merge writes a new version folder and then a small pointer naming
-    it, so readers always see a complete version and a merge stopped half
-    way leaves the previous version current.
+    Each merge writes a new version folder and then a small pointer naming it
+    and the files it holds, so readers always see a complete version and a
+    merge stopped half way leaves the previous version current.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -147,29 +138,35 @@ class LatestRatingsTable:
         self.path = path
         self.pointer = f"{path}/_current"
 
-    def current_version(self) -> str | None:
+    def _current(self) -> tuple[str | None, list[str]]:
         if not path_exists(self.spark, self.pointer):
-            return None
-        row = self.spark.read.schema("version string").json(self.pointer).first()
-        return row.version if row else None
+            return None, []
+        row = self.spark.read.schema("version string, files array<string>").json(self.pointer).first()
+        return (row.version, row.files or []) if row else (None, [])
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
+        version, _ = self._current()
         return self.spark.read.parquet(f"{self.path}/{version}") if version else None
 
-    def start_empty(self) -> None:
-        self._point_to("")
-
-    def _point_to(self, version: str) -> None:
-        marker = self.spark.createDataFrame([(version,)], "version string")
-        marker.coalesce(1).write.mode("overwrite").json(self.pointer)
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of rating versions (see ``rating_versions``) into the table by key."""
-        from reelforge.operators.ratings import merge_latest
+    def merge(self, batch: DataFrame, files: Sequence[str] = (), replace: bool = False) -> None:
+        """Merge one batch of rating versions (see ``rating_versions``) by key, or start anew with it.
 
-        current = self.read()
+        ``files`` names the input files that the batch was read from.
+        """
+        current, held = (None, []) if replace else (self.read(), self._current()[1])
         rows = batch if current is None else current.unionByName(batch)
         version = f"v-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}"
         merge_latest(rows).write.parquet(f"{self.path}/{version}")
-        self._point_to(version)
+        marker = self.spark.createDataFrame([(version, [*held, *files])], "version string, files array<string>")
+        marker.coalesce(1).write.mode("overwrite").json(self.pointer)
+
+    def merge_files(self, source: str) -> None:
+        """Merge all rating files under ``source`` that the table does not hold yet, as one batch.
+
+        If a file that it holds was rewritten or removed, the table is built anew.
+        """
+        files, held = list_files(self.spark, source), set(self._current()[1])
+        replace = not held <= files.keys()
+        new = [name for name in files if replace or name not in held]
+        if new:
+            self.merge(rating_versions(read_files(self.spark, new)), new, replace)

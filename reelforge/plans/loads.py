@@ -6,7 +6,6 @@ Each takes ``(spark, data_dir)`` and writes under the session's table root
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +14,12 @@ from reelforge.operators import loads as LD
 from reelforge.operators import ratings as RT
 from reelforge.operators.reconcile import MOVIES_LIST_COLUMNS
 from reelforge.operators.sinks import FolderTarget, lists_as_json, replace_folder
-from reelforge.plans.inputs import raw_ratings
+from reelforge.plans.inputs import RATINGS, raw_ratings, source_tag, table_file
 from reelforge.plans.movies import build_movies
 from reelforge.plans.wiki import write_infobox_quarantine
 from reelforge.session import table_path
 
 
-def source_tag(data_dir: str) -> str:
-    """A short stable tag for an input folder, so state kept for one input never mixes with another's."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the ratings table with every input row; return the table.
 
@@ -59,8 +53,8 @@ def export_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the batched ratings load of this input; return the loaded table."""
-    target = table_path(spark, f"ratings_batched_{source_tag(data_dir)}")
-    table, report = LD.resumable_load(spark, raw_ratings(spark, data_dir), target)
+    target = table_path(spark, f"ratings_batches_{source_tag(data_dir)}")
+    table, report = LD.resumable_load(spark, table_file(data_dir, RATINGS), target)
     spark.createDataFrame(
         [(len(report["batches_loaded"]), int(report["rows_loaded"]), int(report["batches_committed"]))],
         "batches_loaded int, rows_loaded bigint, batches_committed int",

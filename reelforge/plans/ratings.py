@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelforge.functions import epoch_to_timestamp, to_integer
 from reelforge.operators import catalog as C
 from reelforge.operators import ratings as RT
+from reelforge.operators.loads import LatestRatingsTable
 from reelforge.operators.sinks import read_status_partition, replace_folder
-from reelforge.plans.inputs import raw_catalog, raw_ratings
+from reelforge.plans.inputs import RATINGS, raw_catalog, raw_ratings, source_tag, table_file
 from reelforge.plans.movies import build_movies
 from reelforge.session import table_path
 
@@ -59,20 +60,14 @@ def repeat_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current rating per user and film, kept in a table that each input file is merged into.
+    """Current rating per user and film, kept in a table that new input files are merged into.
 
-    The table is started empty for the run, then every input file is one
-    batch merged by (user_id, movie_id); the merge is order-free, so the
-    result is the same for any order or split of the batches.
+    All files that the table does not hold yet are one batch, merged by
+    (user_id, movie_id); the merge is order-free, so the result is the same
+    for any order or split of the files.
     """
-    from reelforge.operators.loads import LatestRatingsTable
-    from reelforge.plans.inputs import RATINGS, table_file
-
-    table = LatestRatingsTable(spark, table_path(spark, "latest_user_ratings"))
-    table.start_empty()
-    source = spark.read.parquet(table_file(data_dir, RATINGS))
-    for path in sorted(source.inputFiles()):
-        table.merge(RT.rating_versions(spark.read.parquet(path)))
+    table = LatestRatingsTable(spark, table_path(spark, f"latest_user_ratings_{source_tag(data_dir)}"))
+    table.merge_files(table_file(data_dir, RATINGS))
     latest = table.read()
     return latest.select(
         "user_id", "movie_id", "rating", epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at"), "versions"

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelforge.plans.inputs import RATINGS, table_file
-from reelforge.plans.loads import source_tag
+from reelforge.plans.inputs import RATINGS, source_tag, table_file
 from reelforge.session import path_exists, table_path
 from reelforge.streaming import ratings as ST
 

@@ -1,4 +1,4 @@
-"""Readers for the catalog and ratings files as they are usually delivered: CSV with a header."""
+"""Readers for the catalog and ratings files as they are usually delivered, and the listing of a table's files."""
 
 from __future__ import annotations
 
@@ -13,6 +13,21 @@ CATALOG_NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "NULL", "null", "None"]
 RATINGS_CSV_COLUMNS = [("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "double"), ("rated_epoch", "bigint")]
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Size of every data file under ``path``, by a name that also changes when the file is rewritten.
+
+    The names are ``<path>#<length>#<modification time>``, in order.  No file is opened.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    name = F.concat_ws("#", "path", "length", F.unix_micros("modificationTime"))
+    return {r["name"]: r["length"] for r in found.select(name.alias("name"), "length").orderBy("name").collect()}
+
+
+def read_files(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The rows of some Parquet files that :func:`list_files` has named."""
+    return spark.read.parquet(*[name.rsplit("#", 2)[0] for name in names])
+
+
 def read_catalog_csv(spark: SparkSession, path: str, null_tokens=None) -> DataFrame:
     """The catalog file with every column as text.
 

@@ -9,6 +9,7 @@ import tempfile
 from reelforge.operators import loads as LD
 from reelforge.operators.reconcile import MOVIES_LIST_COLUMNS
 from reelforge.operators.sinks import FolderTarget, lists_as_json
+from reelforge.sources.files import list_files
 from reelforge.streaming import ratings as ST
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint"
@@ -44,20 +45,56 @@ def test_export_by_year_partitions(spark):
     ]
 
 
+def _write_files(spark, path, parts):
+    """One Parquet file for each list of rows."""
+    for rows in parts:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
 def test_resumable_load_survives_stops_and_partial_batches(spark):
-    df = spark.createDataFrame(ROWS, SCHEMA)
-    target = os.path.join(_scratch(), "batched")
-    _, report = LD.resumable_load(spark, df, target, stop_after=2)
+    source, target = os.path.join(_scratch(), "ratings"), os.path.join(_scratch(), "batched")
+    _write_files(spark, source, [ROWS[:2], ROWS[2:3], ROWS[3:], ROWS[:1]])
+    sizes = list_files(spark, source)
+    assert len(sizes) == 4
+    _, report = LD.resumable_load(spark, source, target, batch_bytes=1, stop_after=2)
     assert len(report["batches_loaded"]) == 2
-    # A stopped attempt left an uncommitted, partial batch folder behind.
-    partial = FolderTarget(f"{target}/data/batch=2026")
-    partial.write(spark.createDataFrame([(9, 9, 1.0, 1)], SCHEMA))
-    table, report = LD.resumable_load(spark, df, target)
-    assert report["batches_committed"] == len(LD.load_batches())
-    table_again, again = LD.resumable_load(spark, df, target)
+    # A stopped attempt left a partial folder of the next batch behind, without a marker.
+    next_batch = list(LD.plan_batches(dict(list(sizes.items())[2:]), 1))[0]
+    FolderTarget(f"{target}/data/batch={next_batch}").write(LD.with_rated_at(spark.createDataFrame([(9, 9, 1.0, 1)], SCHEMA)))
+    table, report = LD.resumable_load(spark, source, target, batch_bytes=1)
+    assert next_batch in report["batches_loaded"] and report["batches_committed"] == 4
+    table_again, again = LD.resumable_load(spark, source, target)
     assert again["batches_loaded"] == [] and again["rows_loaded"] == 0
-    want = _rows(LD.with_rated_at(df))
+    want = _rows(LD.with_rated_at(spark.createDataFrame([*ROWS, ROWS[0]], SCHEMA)))
     assert _rows(table) == want == _rows(table_again)
+    # A file that arrives later is one more batch.
+    _write_files(spark, source, [ROWS[3:]])
+    more, report = LD.resumable_load(spark, source, target)
+    assert report["rows_loaded"] == 2 and more.count() == len(want) + 2
+
+
+def test_batches_hold_whole_files_up_to_a_size():
+    assert list(LD.plan_batches({"a": 5, "b": 5, "c": 1, "d": 30, "e": 2}, 10).values()) == [["a", "b"], ["c"], ["d"], ["e"]]
+    assert LD.plan_batches({}, 10) == {}
+
+
+def test_latest_ratings_merge_new_files_once(spark):
+    source, path = os.path.join(_scratch(), "ratings"), os.path.join(_scratch(), "latest")
+    table = LD.LatestRatingsTable(spark, path)
+    versions = lambda: [d for d in os.listdir(path) if d.startswith("v-")]
+    found = lambda: sorted((r.user_id, r.movie_id, r.rating, r.versions) for r in table.read().collect())
+    _write_files(spark, source, [[(1, 1, 4.0, 10)], [(1, 1, 2.0, 20), (2, 1, 3.0, 5)], [(1, 1, 5.0, 15)]])
+    table.merge_files(source)
+    assert found() == [(1, 1, 2.0, 3), (2, 1, 3.0, 1)] and len(versions()) == 1
+    table.merge_files(source)
+    assert len(versions()) == 1
+    _write_files(spark, source, [[(2, 1, 1.0, 6)]])
+    table.merge_files(source)
+    assert found() == [(1, 1, 2.0, 3), (2, 1, 1.0, 2)] and len(versions()) == 2
+    # The whole input is replaced, so nothing of the old one may stay.
+    spark.createDataFrame([(7, 7, 1.0, 1)], SCHEMA).write.mode("overwrite").parquet(source)
+    table.merge_files(source)
+    assert found() == [(7, 7, 1.0, 1)]
 
 
 def test_lists_as_json_text(spark):
@@ -104,7 +141,6 @@ def test_latest_table_merges_batches_in_any_order(spark):
     results = []
     for order in (batches, batches[::-1]):
         table = LD.LatestRatingsTable(spark, os.path.join(_scratch(), "latest"))
-        table.start_empty()
         for b in order:
             table.merge(RT.rating_versions(b))
         results.append(sorted(tuple(r) for r in table.read().collect()))
