@@ -6,141 +6,281 @@ Gumbel noise to the log-probability of every path and taking the k best gives k
 different paths, drawn without replacement.  The search never lists all paths: it
 knows the best noisy value in a whole group of paths, always opens the best group,
 and splits off as new groups the paths that leave the one found at each piece.
+
+Texts are searched many at a time.  Each opens its best group in every round, and
+all their words then take their steps through the lattice together.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import random
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import in_small_batches
 
 SPACE = "▁"
-MAX_CACHED = 200_000
-
-# A choice at a place of a word: its probability there, where it ends, and its ids.
-Choice = tuple[float, int, tuple[int, ...]]
+TEXTS_AT_ONCE = 250
 
 
-class PieceLattice:
-    """Lattices of words over a SentencePiece vocabulary.
+class Vocabulary:
+    """Pieces with their ids and scores, as a trie whose branches are looked up many at a time."""
 
-    A BPE vocabulary is in the order of its merges, so a piece's probability is
-    taken to fall with its rank, as word frequencies do.  A character without a
-    piece is spelled in byte pieces.  No piece reaches over a space, so a text's
-    lattice is the chain of its words' lattices.
-    """
+    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: Sequence[int], byte_score: float) -> None:
+        branches, ends = {}, [(-1, 0.0)]
+        for piece, end in pieces.items():
+            state = 0
+            for char in piece:
+                state = branches.setdefault(state << 21 | ord(char), len(ends))
+                if state == len(ends):
+                    ends.append((-1, 0.0))
+            ends[state] = end
+        self.keys = np.array(sorted(branches), dtype=np.int64)
+        self.states = np.array([branches[key] for key in sorted(branches)], dtype=np.int64)
+        self.ids, self.scores = np.array([e[0] for e in ends]), np.array([e[1] for e in ends])
+        self.byte_ids, self.byte_score = byte_ids, byte_score
 
-    def __init__(self, model_file: str) -> None:
+    @classmethod
+    def from_file(cls, model_file: str) -> Vocabulary:
+        """A BPE vocabulary is in the order of its merges, so a piece's probability is
+        taken to fall with its rank, as word frequencies do."""
         from sentencepiece import SentencePieceProcessor
 
         processor = SentencePieceProcessor(model_file=model_file)
         ranked = [i for i in range(processor.get_piece_size())
                   if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))
                   and SPACE not in processor.id_to_piece(i)[1:]]
-        self.pieces = {processor.id_to_piece(i): (i, -math.log(rank + 2)) for rank, i in enumerate(ranked)}
-        self.longest = max(map(len, self.pieces))
-        self.bytes = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.byte_score = -math.log(len(ranked) + 2)
-        self.words: dict[str, list[list[Choice]]] = {}
-
-    def word(self, word: str) -> list[list[Choice]]:
-        """For each place of ``word``, the choices there, with probabilities that sum to 1."""
-        if (known := self.words.get(word)) is not None:
-            return known
-        total, places = [0.0] * (len(word) + 1), [[] for _ in word]
-        for at in range(len(word) - 1, -1, -1):
-            found = [(score + total[end], end, (piece,)) for end in range(at + 1, min(len(word), at + self.longest) + 1)
-                     for piece, score in [self.pieces.get(word[at:end], (-1, 0.0))] if piece >= 0]
-            if not found or found[0][1] > at + 1:
-                spelled = tuple(self.bytes[b] for b in word[at].encode("utf-8", "replace"))
-                found.append((self.byte_score * len(spelled) + total[at + 1], at + 1, spelled))
-            best = max(f[0] for f in found)
-            total[at] = best + math.log(sum(math.exp(f[0] - best) for f in found))
-            places[at] = [(math.exp(score - total[at]), end, ids) for score, end, ids in found]
-        if len(self.words) >= MAX_CACHED:
-            self.words.clear()
-        self.words[word] = places
-        return places
-
-    def text(self, text: str) -> list[list[list[Choice]]]:
-        words = (SPACE + text.replace(" ", SPACE)).split(SPACE)[1:] if text else []
-        return [self.word(SPACE + w) for w in words]
+        pieces = {processor.id_to_piece(i): (i, -math.log(rank + 2)) for rank, i in enumerate(ranked)}
+        return cls(pieces, [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], -math.log(len(ranked) + 2))
+
+    def follow(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The states after one more character, or -1."""
+        keys = states << 21 | chars
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.states[at], -1)
+
+
+class Lattice:
+    """The lattices of many words.
+
+    Every character is a node, followed by one without choices at the end of each
+    word.  The choices of a node lie together, from ``first`` on; each has its
+    piece, the node after it, its probability there, and that of all the others.
+    A character without a piece is spelled in byte pieces over nodes of its own.
+    """
+
+    def __init__(self, words: Sequence[str], vocabulary: Vocabulary) -> None:
+        text = "".join(f"{word} " for word in words)
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths + 1) - 1
+        self.roots = ends - lengths
+        # By size of the piece; no node has two choices of one size.
+        found, at, states, size = [], np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
+        while len(at):
+            states = vocabulary.follow(states, chars[at + size])
+            at, states, size = at[states >= 0], states[states >= 0], size + 1
+            hit = vocabulary.ids[states] >= 0
+            start, state = at[hit], states[hit]
+            found.append((start, start + size, start + size, vocabulary.ids[state], vocabulary.scores[state]))
+        unspelled = np.ones(len(chars), dtype=bool)
+        unspelled[ends] = False
+        if found:
+            unspelled[found[0][0]] = False
+        spelled, extra, node = [], [], len(chars)
+        for place in np.flatnonzero(unspelled).tolist():
+            ids = [vocabulary.byte_ids[b] for b in text[place].encode("utf-8")]
+            nodes = [place, *range(node, node + len(ids) - 1), place + 1]
+            node += len(ids) - 1
+            spelled.append((place, place + 1, nodes[1], ids[0], vocabulary.byte_score * len(ids)))
+            extra += zip(nodes[1:-1], nodes[2:], ids[1:])
+        found.append(tuple(np.array(c, dtype=t) for c, t in zip(zip(*spelled), "qqqqd")) if spelled else (np.empty(0, int),) * 5)
+
+        self.degree = np.zeros(node, np.int64)
+        for start, *_ in found:
+            self.degree[start] += 1
+        self.degree[len(chars):] = 1
+        self.first = np.cumsum(self.degree) - self.degree
+        n = int(self.degree.sum())
+        self.start = np.repeat(np.arange(node, dtype=np.int32), self.degree)
+        self.after, self.piece, reach = np.zeros(n, np.int32), np.zeros(n, np.int32), np.zeros(n, np.int32)
+        self.log_chance, free = np.zeros(n), self.first.copy()
+        # Long pieces are likelier, so they come first.
+        for start, end, after, ids, scores in reversed(found):
+            place = free[start]
+            free[start] += 1
+            reach[place], self.after[place], self.piece[place], self.log_chance[place] = end, after, ids, scores
+        for start, after, piece in extra:
+            self.after[self.first[start]], self.piece[self.first[start]] = after, piece
+
+        # From the ends of all words back to their beginnings: the weight of all paths from a node.
+        weight, by_length = np.zeros(len(chars)), ends[np.argsort(-lengths, kind="stable")]
+        longer = len(words) - np.cumsum(np.bincount(lengths))
+        for back, count in enumerate(longer[:-1].tolist(), 1):
+            nodes = by_length[:count] - back
+            total, which = np.full(count, -np.inf), np.arange(count)
+            for n_th in range(int(self.degree[nodes].max())):
+                which = which[self.degree[nodes[which]] > n_th]
+                choice = self.first[nodes[which]] + n_th
+                self.log_chance[choice] += weight[reach[choice]]
+                total[which] = np.logaddexp(total[which], self.log_chance[choice])
+            weight[nodes] = total
+        inner = int(self.degree[:len(chars)].sum())
+        self.log_chance[:inner] -= weight[self.start[:inner]]
+        self.chance = np.exp(self.log_chance)
+        degree = self.degree[self.start]
+        self.others = np.where(degree > 1, 1 - self.chance, 0.0)
+        # Next to a near certain choice the others' small sum would be lost in rounding.
+        sure = np.flatnonzero((degree > 1) & (self.chance > 0.9))
+        self.others[sure], turn = 0.0, 1
+        while len(sure := sure[degree[sure] > turn]):
+            first = self.first[self.start[sure]]
+            self.others[sure] += self.chance[first + (sure - first + turn) % degree[sure]]
+            turn += 1
+
+    def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random choices from each node to the end of its word, one after another, and how many each took."""
+        at, steps, counts = np.flatnonzero(self.degree[nodes]), [], np.zeros(len(nodes), np.int64)
+        node = nodes[at]
+        while len(at):
+            choice = self.first[node]
+            still = np.flatnonzero(self.degree[node] > 1)
+            trial, left = choice[still], uniform(keys[at[still]], len(steps))
+            last = trial + self.degree[node[still]] - 1
+            while len(still):
+                left = left - self.chance[trial]
+                on = (left >= 0) & (trial < last)
+                still, trial, last, left = still[on], trial[on] + 1, last[on], left[on]
+                choice[still] = trial
+            steps.append((at, choice))
+            counts[at] += 1
+            node = self.after[choice]
+            on = self.degree[node] > 0
+            at, node = at[on], node[on]
+        first, path = np.cumsum(counts) - counts, np.empty(counts.sum(), np.int32)
+        for n, (at, choice) in enumerate(steps):
+            path[first[at] + n] = choice
+        return path, counts
+
+
+def uniform(keys: np.ndarray, number: int) -> np.ndarray:
+    """A random number between 0 and 1 for every key, always the same for one key and ``number``."""
+    x = keys + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
 
 
 @dataclass
 class Sample:
-    ids: list[int]
+    path: np.ndarray
     log_prob: float
     noisy: float
     log_inclusion: float = 0.0
 
 
-def _below(log_mass: np.ndarray | float, bound: float, noise: np.ndarray | float) -> np.ndarray:
-    """The highest noisy value among paths of this total probability, given that it is below ``bound``."""
-    return log_mass - np.log(np.exp(log_mass - bound) + noise)
+@dataclass
+class Search:
+    """The search in one text: ``words`` are places in the lattice's list of words."""
+
+    words: np.ndarray
+    key: int
+    samples: list[Sample] = field(default_factory=list)
+    # Paths that share the first steps of a known path and then take none of the excluded choices.
+    groups: list[tuple[float, int, np.ndarray, int, float, tuple[int, ...]]] = field(default_factory=list)
+    made: int = 0
+
+    def keys(self, purpose: int, n: int) -> np.ndarray:
+        """``n`` keys for random numbers that no other purpose gets."""
+        start = (self.key + purpose * 0xA0761D6478BD642F) % 2**64
+        return np.arange(n, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) + np.uint64(start)
+
+    def add_groups(self, values: np.ndarray, path: np.ndarray, steps: np.ndarray, before: np.ndarray, excluded: list[tuple[int, ...]]) -> None:
+        for value, step, log_prob, out in zip(values.tolist(), steps.tolist(), before.tolist(), excluded):
+            heapq.heappush(self.groups, (-value, self.made, path, step, log_prob, out))
+            self.made += 1
 
 
-def sample_segmentations(words: list[list[list[Choice]]], k: int, seed: int) -> list[Sample]:
-    """``k`` different paths in the order of their noisy values; all paths if there are fewer.
+def sample_segmentations(searches: Sequence[Search], lattice: Lattice, k: int) -> None:
+    """Find ``k`` different paths of every text, in the order of their noisy values; all paths if there are fewer.
 
     ``log_inclusion`` is the log of the probability that a path is among the
     ``k``, given the best noisy value outside them; it is 0 if all paths are taken.
     """
-    rng = random.Random(seed)
-    draw, samples = rng.random, []
-    # A group: all paths that begin with these steps and then take none of the excluded choices.
-    heap = [(math.log(-math.log(1.0 - draw()) or 5e-324), 0, [], 0, 0, 0.0, frozenset())]
-    made = 1
-    while heap and len(samples) <= k:
-        negative, _, steps, word, at, log_prob, excluded = heapq.heappop(heap)
-        bound, steps, branches = -negative, list(steps), []
-        while word < len(words):
-            choices = words[word]
-            while at < len(choices):
-                options = choices[at]
-                if len(options) > 1:
-                    left = sum(o[0] for i, o in enumerate(options) if i not in excluded) if excluded else 1.0
-                    pick, chosen = draw() * left, -1
-                    for i, option in enumerate(options):
-                        if i not in excluded:
-                            chosen, pick = i, pick - option[0]
-                            if pick < 0:
-                                break
-                    out = excluded | {chosen}
-                    rest = sum(o[0] for i, o in enumerate(options) if i not in out)
-                    if len(out) < len(options) and rest > 0:
-                        branches.append((log_prob + math.log(rest), len(steps), word, at, log_prob, out))
-                    excluded = frozenset()
-                    log_prob += math.log(options[chosen][0])
-                    option = options[chosen]
-                else:
-                    option = options[0]
-                steps.append(option[2])
-                at = option[1]
-            word, at = word + 1, 0
-        samples.append(Sample([i for ids in steps for i in ids], log_prob, bound))
-        if branches:
-            noise = -np.log1p(-np.array([draw() for _ in branches]))
-            values = _below(np.array([b[0] for b in branches]), bound, np.maximum(noise, 5e-324))
-            for i in np.argsort(-values, kind="stable")[:k + 1 - len(samples)].tolist():
-                _, length, word, at, before, out = branches[i]
-                heapq.heappush(heap, (-float(values[i]), made, steps[:length], word, at, before, out))
-                made += 1
-    if len(samples) > k:
-        threshold = samples.pop().noisy
-        for s in samples:
-            rate = math.exp(min(s.log_prob - threshold, 700.0))
-            s.log_inclusion = math.log(-math.expm1(-rate)) if rate > 1e-12 else s.log_prob - threshold
-    return samples
+    nothing = np.empty(0, np.int32)
+    for search in searches:
+        noise = -math.log(-math.log(uniform(search.keys(0, 1), 0)[0]))
+        search.add_groups(np.array([noise]), nothing, np.zeros(1, int), np.zeros(1), [()])
+    for turn in range(k + 1):
+        opened, nodes, keys = [], [], []
+        for search in searches:
+            if not search.groups:
+                continue
+            negative, _, path, step, before, excluded = heapq.heappop(search.groups)
+            head, rest, starts = path[:step], 0.0, lattice.roots[search.words]
+            if excluded:
+                node = lattice.start[path[step]]
+                options = [c for c in range(lattice.first[node], lattice.first[node] + lattice.degree[node]) if c not in excluded]
+                chances = np.cumsum(lattice.chance[options])
+                pick = int(np.searchsorted(chances, uniform(search.keys(3 * turn + 1, 1), 0)[0] * chances[-1], side="right"))
+                pick = min(pick, len(options) - 1)
+                chosen, rest = options.pop(pick), float(lattice.chance[options].sum())
+                word = np.count_nonzero(lattice.degree[lattice.after[head]] == 0)
+                head, starts = np.append(head, np.int32(chosen)), np.append(lattice.after[chosen], starts[word + 1:])
+            opened.append((search, -negative, head, step, before, excluded, rest, len(starts)))
+            nodes.append(starts)
+            keys.append(search.keys(3 * turn + 2, len(starts)))
+        if not opened:
+            break
+        steps, counts = lattice.walk(np.concatenate(nodes), np.concatenate(keys))
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *[o[-1] for o in opened]])].tolist()
+        for (search, bound, head, step, before, excluded, rest, _), a, b in zip(opened, ends, ends[1:]):
+            path = np.concatenate([head, steps[a:b]])
+            new = path[step:]
+            logs = lattice.log_chance[new]
+            reached = before + np.cumsum(logs)
+            search.samples.append(Sample(path, float(reached[-1]) if len(new) else before, bound))
+            wanted = k + 1 - len(search.samples)
+            others = lattice.others[new]
+            if excluded:
+                others[0] = rest
+            branch = np.flatnonzero(others > 0)
+            if not wanted or not len(branch):
+                continue
+            # The highest noisy value in each group, given that it is below that of the group opened.
+            mass = (reached - logs)[branch] + np.log(others[branch])
+            noise = -np.log(uniform(search.keys(3 * turn + 3, len(branch)), 0))
+            values = mass - np.log(np.exp(mass - bound) + noise)
+            best = np.argpartition(-values, wanted - 1)[:wanted] if len(values) > wanted else np.arange(len(values))
+            at = branch[best]
+            out = [(*(excluded if i == 0 else ()), c) for i, c in zip(at.tolist(), new[at].tolist())]
+            search.add_groups(values[best], path, step + at, (reached - logs)[at], out)
+    for search in searches:
+        if len(search.samples) > k:
+            threshold = search.samples.pop().noisy
+            for s in search.samples:
+                rate = math.exp(min(s.log_prob - threshold, 700.0))
+                s.log_inclusion = math.log(-math.expm1(-rate)) if rate > 1e-12 else s.log_prob - threshold
+
+
+def search_texts(texts: pa.Array, noise: Sequence[int], vocabulary: Vocabulary, k: int) -> tuple[list[Search], Lattice]:
+    """Sampled paths of every text.  No piece reaches over a space, so each distinct word has one lattice."""
+    texts = pc.fill_null(texts, "")
+    words = pc.split_pattern(pc.replace_substring(texts, SPACE, " "), " ")
+    coded = pc.list_flatten(words).dictionary_encode()
+    lattice = Lattice([SPACE + w for w in coded.dictionary.to_pylist()], vocabulary)
+    codes, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(words).to_numpy()).tolist()
+    searches = [Search(codes[a:b] if size else codes[:0], key)
+                for a, b, size, key in zip([0, *ends], ends, pc.binary_length(texts).to_pylist(), noise)]
+    sample_segmentations(searches, lattice, k)
+    return searches, lattice
 
 
 def sampled_encodings(rows: DataFrame, key_cols: Sequence[str], text_col: str, model_file: str, k: int = 4,
@@ -153,21 +293,25 @@ def sampled_encodings(rows: DataFrame, key_cols: Sequence[str], text_col: str, m
     text has one segmentation, without ids.  ``model_file`` must exist under the
     same path on every executor.
     """
+    names = [*key_cols, "sample", "ids", "log_prob", "log_inclusion"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model_file)
+        vocabulary = Vocabulary.from_file(model_file)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
-                source, samples = [], []
-                for row, (noise, text) in enumerate(zip(part.column(0).to_pylist(), part.column(1).to_pylist())):
-                    for n, found in enumerate(sample_segmentations(lattice.text(text or ""), k, noise)):
-                        source.append(row)
-                        samples.append((n, found.ids, found.log_prob, found.log_inclusion))
-                columns = [pa.array(c, t) for c, t in zip(zip(*samples), (pa.int32(), pa.list_(pa.int32()), pa.float64(), pa.float64()))]
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                searches, lattice = search_texts(part.column(1), part.column(0).to_pylist(), vocabulary, k)
+                found = [(row, n, s) for row, search in enumerate(searches) for n, s in enumerate(search.samples)]
+                source, numbers, samples = zip(*found)
+                ids = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *[len(s.path) for s in samples]]), pa.int32()),
+                    pa.array(lattice.piece[np.concatenate([s.path for s in samples])]))
+                columns = [pa.array(numbers, pa.int32()), ids, pa.array([s.log_prob for s in samples]), pa.array([s.log_inclusion for s in samples])]
                 keys = [part.column(i + 2).take(pa.array(source)) for i in range(len(key_cols))]
-                yield pa.RecordBatch.from_arrays([*keys, *columns], [*key_cols, "sample", "ids", "log_prob", "log_inclusion"])
+                yield pa.RecordBatch.from_arrays([*keys, *columns], names)
 
-    wanted = in_small_batches(rows).select(F.xxhash64(F.lit(seed), *key_cols).alias("_noise"), F.col(text_col).alias("_text"), *key_cols)
+    wanted = in_small_batches(rows).select(
+        F.xxhash64(F.lit(seed), *key_cols).alias("_noise"), F.col(text_col).cast("string").alias("_text"), *key_cols)
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.schema[2:])
     return wanted.mapInArrow(run, f"{kinds}, sample int, ids array<int>, log_prob double, log_inclusion double")
 

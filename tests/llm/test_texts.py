@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -119,15 +120,24 @@ def test_sampled_segmentations_are_distinct_and_decode_to_the_text(make_docs):
 
 
 def test_first_samples_follow_the_lattice_and_all_paths_come_in_the_end():
-    words = [[[(0.5, 1, (1,)), (0.3, 2, (2,)), (0.2, 2, (3,))], [(1.0, 2, (4,))]], [[(0.9, 1, (5,)), (0.1, 1, (6,))]]]
-    first = Counter(tuple(segmentation.sample_segmentations(words, 2, seed)[0].ids) for seed in range(6000))
-    second = Counter(tuple(segmentation.sample_segmentations(words, 2, seed)[1].ids) for seed in range(6000))
-    p = {(1, 4, 5): .45, (2, 5): .27, (3, 5): .18, (1, 4, 6): .05, (2, 6): .03, (3, 6): .02}
+    scores = {"▁": .1, "a": .2, "b": .1, "▁a": .15, "ab": .1, "▁ab": .05, "ba": .2}
+    vocabulary = segmentation.Vocabulary({p: (i, math.log(s)) for i, (p, s) in enumerate(scores.items())}, range(100, 356), math.log(.01))
+    cuts = lambda word: [(p, *rest) for p in scores if word.startswith(p) for rest in cuts(word[len(p):])] if word else [()]
+    weights = {tuple(map(list(scores).index, x + y)): math.prod(map(scores.get, x + y)) for x in cuts("▁ab") for y in cuts("▁ba")}
+    p = {path: w / sum(weights.values()) for path, w in weights.items()}
+    n = 20000
+    search = lambda k, texts, keys: segmentation.search_texts(pa.array(texts), keys, vocabulary, k)
+    found, lattice = search(2, ["ab ba"] * n, range(n))
+    first, second = (Counter(tuple(lattice.piece[s.samples[i].path].tolist()) for s in found) for i in (0, 1))
     for path, chance in p.items():
         after = sum(q * chance / (1 - q) for other, q in p.items() if other != path)
-        assert first[path] / 6000 == pytest.approx(chance, abs=0.03) and second[path] / 6000 == pytest.approx(after, abs=0.03)
-    everything = segmentation.sample_segmentations(words, 9, 1)
-    assert {tuple(s.ids) for s in everything} == set(p) and all(s.log_inclusion == 0 for s in everything)
+        assert first[path] / n == pytest.approx(chance, abs=0.015) and second[path] / n == pytest.approx(after, abs=0.015)
+    (everything, *_), lattice = search(len(p) + 3, ["ab ba", "b é"], [1, 2])
+    assert {tuple(lattice.piece[s.path].tolist()): pytest.approx(math.exp(s.log_prob)) for s in everything.samples} == p
+    assert len(everything.samples) == len(p) and all(s.log_inclusion == 0 for s in everything.samples)
+    # How texts are grouped does not change their samples.
+    alone = search(2, ["ab ba"], [7])[0][0].samples
+    assert [s.log_prob for s in alone] == [s.log_prob for s in found[7].samples]
 
 
 def test_packing_keeps_every_token_once_without_gaps(make_docs):
