@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 import string
 import unicodedata
 import zlib
@@ -22,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,22 +29,26 @@ from reelforge.llm.batches import in_small_batches
 from reelforge.session import materialize
 
 END_ID = 0
-CHUNKS = re.compile(r"[^ \t\n\r]+")
 WORD_END = "</w>"
-# Once so many words are cached, those not used again until as many more have come are forgotten.
-MAX_CACHED = 150_000
 # Punctuation that the tokenizer parts from a word before it; an apostrophe can begin a piece such as 's.
 MARKS = string.punctuation.replace("'", "")
+# A word takes about 40 bytes.  Beyond so many, only those of the texts at hand are kept.
+MAX_KNOWN = 200_000
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-class ChunkCoder:
-    """Token ids of chunks without white space, as bytes; every distinct word is encoded once.
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1``, ... of all runs, one run after another."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+class TextCoder:
+    """Token ids of many whole texts; distinct words are encoded once and kept as columns.
 
     The tokenizer lower-cases and never joins letters with punctuation after
-    them, so a word is encoded without its marks.  Lower-case words of letters
-    alone skip the tokenizer's normaliser and pattern, which would not change
-    them; they are encoded many at a time and parted again at their last pieces.
+    them, so a word is encoded without its marks.  Words of letters alone skip
+    the tokenizer's normaliser and pattern, which would only lower-case them;
+    they are encoded many at a time and parted again at their last pieces.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -56,43 +60,65 @@ class ChunkCoder:
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
-        self.known, self.older = {"": b""}, {}
-
-    def _unknown(self, texts: set[str]) -> set[str]:
-        """Those of ``texts`` not encoded yet; the others are kept for longer."""
-        new = texts - self.known.keys()
-        found = new & self.older.keys()
-        self.known.update((text, self.older[text]) for text in found)
-        return new - found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
-        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
-        return [ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts)]
-
-    def learn(self, chunks: set[str]) -> None:
-        if len(self.known) > MAX_CACHED:
-            self.known, self.older = {"": b""}, self.known
-        known, parts = self.known, []
-        for chunk in self._unknown(chunks):
-            stem = chunk.rstrip(MARKS)
-            if not stem.isalpha():
-                stem = chunk
-            # The lower case of a capital sigma depends on its place in the word.
-            parts.append((chunk, stem if "Σ" in stem else stem.lower(), chunk[len(stem):]))
-        words, others = [], []
-        for stem in self._unknown({s for _, *pair in parts for s in pair}):
-            plain = stem.isalpha() and "Σ" not in stem and unicodedata.is_normalized("NFC", stem)
-            (words if plain else others).append(stem)
-        for first in range(0, len(words), 500):
-            some = words[first:first + 500]
-            known.update(zip(some, self._encode_words(some), strict=True))
-        coded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        known.update((text, np.array(e.ids, dtype="<u4").tobytes()) for text, e in zip(others, coded))
-        known.update([(chunk, known[stem] + known[tail]) for chunk, stem, tail in parts])
-
-    def encode(self, chunks: list[str]) -> bytes:
-        return b"".join(map(self.known.__getitem__, chunks))
+        self.known, self.ids, self.lengths = pa.array([], pa.string()), np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of lower-case words, and how many each has."""
+        lines = [" ".join(words[at:at + 500]) for at in range(0, len(words), 500)]
+        coded = [np.array(e.ids, dtype="<u4") for e in self.plain.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([*coded, np.empty(0, "<u4")])
+        lengths = np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+        if len(lengths) != len(words):
+            raise ValueError("the tokenizer does not end each word with a word-end piece")
+        return ids, lengths
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct lower-case words among the known ones."""
+        if len(self.known) > MAX_KNOWN:
+            kept = pc.is_in(self.known, value_set=words)
+            chosen = kept.to_numpy(zero_copy_only=False)
+            starts = np.cumsum(self.lengths) - self.lengths
+            self.known, self.ids = self.known.filter(kept), self.ids[_runs(starts[chosen], self.lengths[chosen])]
+            self.lengths = self.lengths[chosen]
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+        ids, lengths = self._encode_plain(new.to_pylist())
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        return pc.index_in(words, value_set=self.known).to_numpy(zero_copy_only=False)
+
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, and how many each has."""
+        stems = pc.utf8_rtrim(words, MARKS)
+        chosen = pc.utf8_is_alpha(stems).to_numpy(zero_copy_only=False).copy()
+        # The lower case of a capital sigma depends on its place in the word, and that of a dotted capital I is two characters.
+        other = np.flatnonzero(chosen & ~pc.string_is_ascii(stems).to_numpy(zero_copy_only=False))
+        chosen[other] = [unicodedata.is_normalized("NFC", w) and "Σ" not in w and "İ" not in w for w in stems.take(pa.array(other)).to_pylist()]
+        plain = pa.array(chosen)
+        letters = pc.utf8_lower(stems.filter(plain)).dictionary_encode()
+        # Marks are ASCII, so the last bytes of a word are its marks.
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, r"^.*[^!-&(-/:-@\[-`{-~]", ""), words)
+        others = marks.dictionary_encode()
+        places = self._learn(letters.dictionary)
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast(others.dictionary.to_pylist(), add_special_tokens=False)]
+        all_ids = np.concatenate([self.ids, np.array([i for e in coded for i in e], dtype="<u4")])
+        all_lengths = np.concatenate([self.lengths, np.array([len(e) for e in coded] + [0], dtype=np.int64)])
+        # Two parts for each word: its letters, or nothing, and then its marks, or the whole word.
+        parts = np.full((len(words), 2), len(all_lengths) - 1)
+        parts[chosen, 0] = places[letters.indices.to_numpy()]
+        parts[:, 1] = len(self.lengths) + others.indices.to_numpy()
+        starts = np.cumsum(all_lengths) - all_lengths
+        return all_ids[_runs(starts[parts.ravel()], all_lengths[parts.ravel()])], all_lengths[parts].sum(axis=1)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts with an end id after each, and how many each text has."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = pc.list_flatten(words).dictionary_encode()
+        ids, lengths = self._encode_distinct(coded.dictionary)
+        ids, lengths = np.append(ids, np.uint32(END_ID)), np.append(lengths, 1)
+        ends = np.cumsum(pc.list_value_length(words).to_numpy())
+        order = np.insert(coded.indices.to_numpy(), ends, len(lengths) - 1)
+        reached = np.cumsum(lengths[order])[ends + np.arange(len(ends))]
+        return ids[_runs((np.cumsum(lengths) - lengths)[order], lengths[order])], np.diff(reached, prepend=0)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col: str = "doc_id", text_col: str = "text",
@@ -108,24 +134,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = 2048, id_col:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        coder = ChunkCoder(tokenizer_file)
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        coder = TextCoder(tokenizer_file)
         for batch in batches:
-            texts = batch.column(1)
-            for first in range(0, len(texts), 250):
-                rows = []
-                chunks = [CHUNKS.findall(t or "") for t in texts.slice(first, 250).to_pylist()]
-                coder.learn({c for words in chunks for c in words})
-                for row, words in enumerate(chunks):
-                    ids = coder.encode(words) + end
-                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                        part = ids[at:at + 4 * size]
-                        rows.append((first + row, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-                source, *columns = zip(*rows)
-                kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(source)), *[pa.array(c, k) for c, k in zip(columns, kinds)]],
-                    [id_col, "piece", "start", "length", "ids_crc32", "ids"])
+            if not batch.num_rows:
+                continue
+            ids, totals = coder.encode(batch.column(1))
+            counts = -(-totals // size)
+            source = np.repeat(np.arange(len(totals)), counts)
+            piece = _runs(np.zeros(len(totals), np.int64), counts)
+            lengths = np.minimum(totals[source] - piece * size, size)
+            ends = np.cumsum(lengths)
+            data = memoryview(ids.tobytes())
+            sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
+            kept = pa.nulls(len(ends), pa.binary())
+            if with_ids:
+                offsets = np.concatenate([[0], 4 * ends]).astype(np.int64)
+                kept = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(source)), pa.array(piece, pa.int32()), pa.array(piece * size), pa.array(lengths),
+                 pa.array(sums, pa.int64()), kept],
+                [id_col, "piece", "start", "length", "ids_crc32", "ids"])
 
     wanted = in_small_batches(docs).select(F.col(id_col), F.col(text_col).cast("string"))
     kind = wanted.schema[0].dataType.simpleString()
