@@ -19,22 +19,36 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def page_family(text: Column) -> Column:
+    """A key that near copies of a page share: the smallest and largest hash of its word pairs.
+
+    A changed word or line changes the key only if it held one of the two, so
+    most copies keep it, while pages that merely share a few lines differ.
+    """
+    words = F.split(F.trim(text), r"\s+", -1)
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    return F.xxhash64(F.array_min(pairs), F.array_max(pairs))
+
+
 def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, text_col: str = "text",
                       site_col: str = "source") -> DataFrame:
     """One row per site with ``lines``, the keys of its boilerplate lines.
 
     A site holds at most (mean lines per page) / ``ratio`` such lines, so each
-    row stays small however many pages the site has.  A page served under
-    several ids counts once: otherwise a much-copied article would look like
-    boilerplate.  Counting goes through two map-side combined aggregations, so
-    a site with a third of all pages is spread over its lines and pages.
+    row stays small however many pages the site has.  Copies and near copies of a
+    page count once: otherwise a much-copied article would look like boilerplate.
+    One near copy in five may have a family key of its own; so many are taken off
+    again for the pages that share theirs.  Counting goes through map-side
+    combined aggregations, so a site with a third of all pages is spread over its
+    lines and pages.
     """
-    pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text")).filter("text IS NOT NULL")
-    page = F.xxhash64("text").alias("page")
-    totals = pages.select("site", page).distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
-    lines = pages.select("site", page, F.explode(F.array_distinct(
-        F.transform(F.filter(F.split("text", "\n", -1), lambda x: F.trim(x) != ""), _line_key))).alias("line"))
-    counted = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    text = F.col(text_col)
+    lines = F.array_distinct(F.transform(F.filter(F.split(text, "\n", -1), lambda x: F.trim(x) != ""), _line_key))
+    pages = docs.filter(text.isNotNull()).select(
+        F.col(site_col).alias("site"), F.xxhash64(text).alias("page"), page_family(text).alias("family"), lines.alias("lines")).distinct()
+    totals = pages.select("site", "family").distinct().groupBy("site").agg(F.count("*").alias("n_pages"))
+    families = pages.select("site", "family", F.explode("lines").alias("line")).groupBy("site", "line", "family").agg(F.count("*").alias("copies"))
+    counted = families.groupBy("site", "line").agg((F.count("*") - (F.sum("copies") - F.count("*")) / 4).alias("n")).filter(F.col("n") >= min_pages)
     frequent = counted.join(totals, counted["site"].eqNullSafe(totals["site"])).filter(F.col("n") > ratio * F.col("n_pages"))
     return frequent.groupBy(counted["site"]).agg(F.collect_list("line").alias("lines"))
 
@@ -43,8 +57,8 @@ def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.07, min_pages: int
                            site_col: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``; no row is dropped.
 
-    A line is boilerplate if more than ``ratio`` of its site's pages, and at
-    least ``min_pages`` of them, contain it.  Blank lines are never counted and
+    A line is boilerplate if more than ``ratio`` of its site's different pages,
+    and at least ``min_pages`` of them, contain it.  Blank lines are never counted and
     stay.  A null text stays null, a text of boilerplate alone becomes empty,
     and rows without a site count as one site.  All other columns pass through.
     """

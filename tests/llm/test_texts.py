@@ -61,6 +61,20 @@ def test_lines_on_many_pages_of_a_site_go(make_docs):
     assert rows[10] == "menu\nalone" and rows[11] == "copied\nwhole" and rows[41] is None and rows[42] == ""
 
 
+def test_near_copies_of_an_article_keep_their_lines(make_docs):
+    rng = random.Random(4)
+    story = lambda: [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(12)]
+    article, copies = story(), []
+    for i in range(60):
+        lines = [*article]
+        lines[i % 12] = f"changed{i} " + lines[i % 12] if i % 2 else f"line {i} is another one"
+        copies.append("\n".join(lines))
+    others = ["\n".join([*story(), "footer of the site"]) for _ in range(120)]
+    rows = {r.doc_id: r.text for r in drop_boilerplate_lines(make_docs(copies + others)).collect()}
+    assert [rows[i] for i in range(60)] == copies
+    assert [rows[60 + i] for i in range(120)] == [x.removesuffix("\nfooter of the site") for x in others]
+
+
 def test_language_of_held_out_texts(make_docs):
     rng = random.Random(1)
     sounds = {"xa": ["ka", "lo", "mi"], "xb": ["shr", "ong", "ek"], "xc": ["ué", "aî", "on"]}
