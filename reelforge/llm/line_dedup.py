@@ -53,14 +53,17 @@ def boilerplate_lines(docs: DataFrame, ratio: float, min_pages: int, text_col: s
     return frequent.groupBy(counted["site"]).agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.07, min_pages: int = 4, text_col: str = "text",
+def drop_boilerplate_lines(docs: DataFrame, ratio: float = 0.01, min_pages: int = 4, text_col: str = "text",
                            site_col: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``; no row is dropped.
 
     A line is boilerplate if more than ``ratio`` of its site's different pages,
-    and at least ``min_pages`` of them, contain it.  Blank lines are never counted and
-    stay.  A null text stays null, a text of boilerplate alone becomes empty,
-    and rows without a site count as one site.  All other columns pass through.
+    and at least ``min_pages`` of them, contain it.  What an author happens to
+    repeat is rarer than that on pages that otherwise differ, while even the
+    header of a small section is on one page in a hundred.  Blank lines are never
+    counted and stay.  A null text stays null, a text of boilerplate alone becomes
+    empty, and rows without a site count as one site.  All other columns pass
+    through.
     """
     # Stored first, so that Spark knows its size and need not move the texts if it is small.
     sites = materialize(boilerplate_lines(docs, ratio, min_pages, text_col, site_col), "boilerplate-lines")

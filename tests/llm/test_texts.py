@@ -75,6 +75,14 @@ def test_near_copies_of_an_article_keep_their_lines(make_docs):
     assert [rows[60 + i] for i in range(120)] == [x.removesuffix("\nfooter of the site") for x in others]
 
 
+def test_the_header_of_a_small_section_goes(make_docs):
+    rng = random.Random(6)
+    pages = ["\n".join(" ".join(f"w{rng.randrange(5000)}" for _ in range(9)) for _ in range(5)) for _ in range(300)]
+    texts = ["section header\n" + x if i < 9 else "said twice\n" + x if i < 11 else x for i, x in enumerate(pages)]
+    rows = {r.doc_id: r.text for r in drop_boilerplate_lines(make_docs(texts)).collect()}
+    assert [rows[i] for i in range(300)] == pages[:9] + texts[9:]
+
+
 def test_language_of_held_out_texts(make_docs):
     rng = random.Random(1)
     sounds = {"xa": ["ka", "lo", "mi"], "xb": ["shr", "ong", "ek"], "xc": ["ué", "aî", "on"]}
