@@ -1,9 +1,10 @@
 """Extract the main text of web pages by their line-block distribution.
 
 Markup is stripped so that each block of a page becomes one line; menus, forms,
-adverts and the like leave an empty line.  The text lengths over a sliding window
-of lines rise steeply where the article starts (the surge point) and fall to
-nothing where it ends (the dive point).  The lines between the two are the text.
+adverts and the like leave an empty line, and so do rules and empty paragraphs.
+The text lengths over a sliding window of lines rise steeply where the article
+starts (the first surge point) and fall to nothing where it ends (the dive point
+after the last surge).  All lines between the two are the text, short ones too.
 """
 
 from __future__ import annotations
@@ -42,12 +43,12 @@ def page_lines(page: str) -> tuple[list[str], bool]:
     page = UNREAD.sub(" ", page)
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
-    inside, aside, nested, link, plain, marked, at = 0, "", 0, 0, False, False, 0
+    inside, aside, nested, link, plain, marked, at, last = 0, "", 0, 0, False, False, 0, ""
 
     def end_block() -> None:
         nonlocal plain
-        text = " ".join(html.unescape("".join(parts)).split())
-        lines.append((text, inside > 0, plain))
+        if text := " ".join(html.unescape("".join(parts)).split()):
+            lines.append((text, inside > 0, plain))
         parts.clear()
         plain = False
 
@@ -55,11 +56,13 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         if not aside and tag.start() > at:
             parts.append(text := page[at:tag.start()])
             plain = plain or not link and not text.isspace()
-        at = tag.end()
         name = (tag[2] or "").lower()
+        between, at = page[at:tag.start()], tag.end()
         if not name:
             continue
         closing = bool(tag[1])
+        empty = closing and name == last == "p" and not html.unescape(between).strip()
+        last = "" if closing else name
         if name in CONTAINERS:
             end_block()
             inside, aside, marked = max(0, inside + (-1 if closing else 1)), "", True
@@ -80,6 +83,8 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         elif name not in INLINE:
             end_block()
             link = 0
+            if empty or name == "hr":
+                lines.append(("", inside > 0, False))
     if not aside:
         parts.append(page[at:])
         plain = plain or not page[at:].isspace()
@@ -88,15 +93,23 @@ def page_lines(page: str) -> tuple[list[str], bool]:
 
 
 def between_surge_and_dive(lines: list[str], window: int, surge: int) -> list[str]:
-    """Lines from each window whose text reaches ``surge`` characters up to the next window without text."""
+    """Lines with text from the first to the last window that reaches ``surge`` characters, and those next to them.
+
+    The article reaches on to both sides until the lines beside it are empty.  If
+    no window reaches ``surge``, the page is short as a whole and all of it is text.
+    """
     lengths = [len(x) for x in lines]
-    sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    kept, open_ = [], False
-    for line, total in zip(lines, sums):
-        open_ = total > 0 if open_ else total >= surge
-        if open_ and line:
-            kept.append(line)
-    return kept
+    surges = [i for i in range(len(lengths)) if sum(lengths[i:i + window]) >= surge]
+    if not surges:
+        return [x for x in lines if x]
+    start, end = surges[0], surges[-1]
+    while not lengths[start]:
+        start += 1
+    while any(lengths[max(0, start - window + 1):start]):
+        start -= 1
+    while any(lengths[end:end + window]):
+        end += 1
+    return [x for x in lines[start:end] if x]
 
 
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:

@@ -203,3 +203,12 @@ def test_the_article_of_a_page_is_kept_whole():
     plain = f'<div><a href="/">Home</a></div><p>x</p><p></p><p></p><h2>Title</h2><p>{story}</p><p>{story}</p><hr><hr><hr><p>small print</p>'
     assert main_text(plain) == "\n\n".join(["Title", story.strip(), story.strip()])
     assert main_text(None) == main_text("") == main_text("<p") == main_text("<nav>a") == ""
+
+
+def test_short_blocks_of_an_unmarked_page_are_kept():
+    story = "A long sentence of the story that goes on for quite a while, as such sentences do, and then some."
+    blocks = ["Head", "By Ann", "1 May", "Hi.", story, "Yes.", "No.", "Well.", "So be it."]
+    assert main_text("".join(f"<div><div><p>{x}</p></div></div>" for x in blocks)) == "\n\n".join(blocks)
+    rows = "".join(f"<tr><td>a{i}</td><td></td><td>b{i}</td></tr>" for i in range(9))
+    assert main_text(f"<p>{story}</p><table>{rows}</table>").split("\n\n")[1:] == [x + str(i) for i in range(9) for x in "ab"]
+    assert main_text("<div><p>Closed today.</p></div><div><p>Back soon.</p></div>") == "Closed today.\n\nBack soon."
