@@ -21,29 +21,43 @@ UNREAD = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/][^<>]*\Z""")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-WORD = re.compile(r"[a-z]+")
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+# The id of these is a place to link to, such as a heading's own words.
+ANCHORS = INLINE | frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset(["article", "main"])
 ASIDES = frozenset("nav header footer aside form menu dialog button select".split())
-# Words in a class, id or role that mark a part of the page as not being the article.
-ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-                        "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice "
-                        "pagination popup promo related respond share sidebar social sponsor sponsored subscribe".split())
+# Whole classes, ids and roles that mark a part of the page as not being the article.
+ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary contentinfo cookie cookies "
+                        "cookie-banner cookie-notice footer main-menu main-nav masthead menu nav navbar navigation newsletter notice "
+                        "pagination popup promo related related-posts share sidebar site-footer site-header social sponsor sponsored "
+                        "subscribe".split())
+# The same for what readers write, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments comment-list comments-area disqus disqus_thread respond".split())
 
 
-def page_lines(page: str) -> tuple[list[str], bool]:
-    """The page as one line per block, and whether its article is marked as such.
+def aside_names(tag: str, attributes: str) -> set[str]:
+    """The names of an element that mark it as not being the article."""
+    found = {name for kind, *values in NAMES.findall(attributes) if kind.lower() != "id" or tag not in ANCHORS
+             for name in "".join(values).lower().split()}
+    return found & (ASIDE_NAMES | COMMENT_NAMES)
+
+
+def page_lines(page: str, kept: set[int]) -> tuple[list[str], bool, int | None]:
+    """The page as one line per block, whether its article is marked as such, and the place of an element to keep.
 
     If it is, text outside it leaves empty lines.  Lines made of links alone are
-    empty too, unless they are in a marked article.
+    empty too, unless they are in a marked article.  An element that holds most of
+    the page's text is part of it whatever its name, unless it holds comments: if
+    one was left out, the page has to be read again with its place in ``kept``.
     """
-    page = UNREAD.sub(" ", page)
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
+    named: dict[int, int] = {}
     inside, aside, nested, link, plain, marked, at, last = 0, "", 0, 0, False, False, 0, ""
+    opened = -1
 
     def end_block() -> None:
         nonlocal plain
@@ -56,6 +70,8 @@ def page_lines(page: str) -> tuple[list[str], bool]:
         if not aside and tag.start() > at:
             parts.append(text := page[at:tag.start()])
             plain = plain or not link and not text.isspace()
+        if aside and opened in named:
+            named[opened] += len("".join(page[at:tag.start()].split()))
         name = (tag[2] or "").lower()
         between, at = page[at:tag.start()], tag.end()
         if not name:
@@ -71,9 +87,12 @@ def page_lines(page: str) -> tuple[list[str], bool]:
                 nested += -1 if closing else 1
                 aside = aside if nested else ""
         elif not closing and name not in VOID and (
-                name in ASIDES or tag[3] and name not in ("html", "body") and any(
-                    not ASIDE_NAMES.isdisjoint(WORD.findall("".join(x).lower())) for x in NAMES.findall(tag[3]))):
+                name in ASIDES or tag[3] and name not in ("html", "body") and tag.start() not in kept and (
+                    names := aside_names(name, tag[3]))):
             end_block()
+            opened = tag.start()
+            if name not in ASIDES and names.isdisjoint(COMMENT_NAMES):
+                named[opened] = 0
             lines.append(("", inside > 0, False))
             aside, nested = name, 1
         elif name == "a":
@@ -88,8 +107,12 @@ def page_lines(page: str) -> tuple[list[str], bool]:
     if not aside:
         parts.append(page[at:])
         plain = plain or not page[at:].isspace()
+    elif opened in named:
+        named[opened] += len("".join(page[at:].split()))
     end_block()
-    return [text if (in_article if marked else plain) else "" for text, in_article, plain in lines], marked
+    largest = max(named, key=named.get, default=-1)
+    most = named and 2 * named[largest] > sum(len(text) for text, *_ in lines) + sum(named.values())
+    return [text if (in_article if marked else plain) else "" for text, in_article, plain in lines], marked, largest if most else None
 
 
 def between_surge_and_dive(lines: list[str], window: int, surge: int) -> list[str]:
@@ -117,7 +140,10 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
 
     In an article that is marked as such any text is a surge, however short.
     """
-    lines, marked = page_lines(page or "")
+    page, kept = UNREAD.sub(" ", page or ""), set()
+    while (found := page_lines(page, kept))[2] is not None:
+        kept.add(found[2])
+    lines, marked, _ = found
     return "\n\n".join(between_surge_and_dive(lines, window, 1 if marked else surge))
 
 

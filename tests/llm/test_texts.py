@@ -212,3 +212,13 @@ def test_short_blocks_of_an_unmarked_page_are_kept():
     rows = "".join(f"<tr><td>a{i}</td><td></td><td>b{i}</td></tr>" for i in range(9))
     assert main_text(f"<p>{story}</p><table>{rows}</table>").split("\n\n")[1:] == [x + str(i) for i in range(9) for x in "ab"]
     assert main_text("<div><p>Closed today.</p></div><div><p>Back soon.</p></div>") == "Closed today.\n\nBack soon."
+
+
+def test_only_whole_names_mark_what_is_not_the_article():
+    story = "A long sentence of the story that goes on for quite a while, as such sentences do, and then some."
+    page = (f'<div class="site has-sidebar"><h2><span id="Social_impact">Impact</span></h2><p>{story}</p><section id="related-work"><p>Others</p></section>'
+            '<h2 id="notice">Notice</h2><p data-id="menu">Soup</p><div class="wide sidebar">Side</div></div>')
+    assert main_text(page) == "\n\n".join(["Impact", story, "Others", "Notice", "Soup"])
+    assert main_text(f"<article>{page}</article>") == main_text(page)
+    assert main_text(f'<div class="page sidebar"><p>{story}</p><div class="ad">Buy</div></div><p>End</p>') == story + "\n\nEnd"
+    assert main_text(f'<p>Short.</p><div class="comments"><p>{story}</p></div>') == "Short."
