@@ -62,7 +62,8 @@ def export_by_year(spark: SparkSession, ratings: DataFrame, path: str) -> DataFr
 
 
 COMMIT_SCHEMA = "batch string, rows bigint, files array<string>, committed_at timestamp_ntz"
-BATCH_BYTES = 256 * 2**30
+# A stopped load loses at most one batch of work.
+BATCH_BYTES = 2 * 2**30
 
 
 def plan_batches(sizes: dict[str, int], batch_bytes: int) -> dict[str, list[str]]:

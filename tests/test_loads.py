@@ -51,6 +51,12 @@ def _write_files(spark, path, parts):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
+def test_a_load_of_ordinary_size_has_several_batches():
+    sizes = {f"part-{i}": 2**29 for i in range(20)}
+    batches = list(LD.plan_batches(sizes, LD.BATCH_BYTES).values())
+    assert len(batches) == 5 and sum(batches, []) == list(sizes)
+
+
 def test_resumable_load_survives_stops_and_partial_batches(spark):
     source, target = os.path.join(_scratch(), "ratings"), os.path.join(_scratch(), "batched")
     _write_files(spark, source, [ROWS[:2], ROWS[2:3], ROWS[3:], ROWS[:1]])
