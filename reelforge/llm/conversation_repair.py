@@ -160,13 +160,14 @@ def repair_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
         F.sha2(F.concat(F.length("role"), F.lit(":"), "role", "text"), 256).alias("content"),
     ).alias("row"))
     whole = marked.groupBy("id").agg(
-        F.sort_array(F.collect_list("row")).alias("rows"),
-        F.coalesce(F.max("row.turn") - F.min("row.turn") + 1 - F.count_distinct("row.turn"), F.lit(0)).cast("bigint").alias("gaps"))
+        F.sort_array(F.collect_list("row")).alias("rows"), (F.max("row.turn") - F.min("row.turn") + 1).alias("span"))
+    numbers = F.array_distinct(F.filter("rows.turn", lambda t: t.isNotNull()))
+    gaps = F.coalesce(F.col("span") - F.size(numbers), F.lit(0)).cast("bigint").alias("gaps")
     marks = F.transform("rows", lambda r: F.struct(r["initial"].alias("initial"), r["blank"].alias("blank"),
                                                    r["truncated"].alias("truncated"), r["content"].alias("content")))
     found = whole.withColumn("found", F.arrow_udf(_repairs, REPAIR_TYPE)(marks))
     repaired = F.transform("found.steps", lambda s: F.struct(
         F.coalesce(s["role"], F.get("rows", s["row"])["role"]).alias("role"),
         F.coalesce(F.get(F.col("rows"), s["row"])["text"], F.lit("")).alias("text")))
-    return found.select(F.col("id").alias(id_col), "gaps", *[f"found.{c}" for c in ("blank", "duplicate", "truncated", "illegal", "cost", "audit")],
+    return found.select(F.col("id").alias(id_col), gaps, *[f"found.{c}" for c in ("blank", "duplicate", "truncated", "illegal", "cost", "audit")],
                         repaired.alias("repaired"))
