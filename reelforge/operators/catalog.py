@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.functions import to_decimal, to_integer, to_iso_date
+from reelforge.functions.literals import dictionaries, dictionary_value, is_dictionary_list
 
 # Columns of the raw catalog file, in file order.
 CATALOG_COLUMNS = [
@@ -20,6 +21,9 @@ DATE_COLUMNS = ["release_date"]
 # Numeric fields whose failed cast marks a row for quarantine.
 NUMBER_COLUMNS = ["budget", "revenue", "runtime", "popularity", "vote_average", "vote_count"]
 ADULT_VALUES = ["True", "False"]
+# Fields that hold named things as a list of dictionaries or one dictionary, and the keys of their codes.
+ENTITY_COLUMNS = ["genres", "production_companies", "production_countries", "spoken_languages", "belongs_to_collection"]
+CODE_KEYS = ["id", "iso_3166_1", "iso_639_1"]
 FULL_IMDB_ID = r"^tt[0-9]{7,}\z"
 
 
@@ -133,3 +137,21 @@ def duplicate_ids(raw: DataFrame) -> DataFrame:
             .select(F.lit(kind).alias("id_kind"), "id_value", "rows", "distinct_rows")
         )
     return parts[0].unionByName(parts[1])
+
+
+def entity_texts(films: DataFrame) -> DataFrame:
+    """``(id, field, value_text)`` for every non-null text that names genres, companies and the like."""
+    texts = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value_text")) for c in ENTITY_COLUMNS])
+    return films.select("id", F.explode(texts).alias("t")).select("id", "t.*").filter("value_text IS NOT NULL")
+
+
+def malformed_entities(texts: DataFrame) -> DataFrame:
+    """The rows of :func:`entity_texts` that are neither a list of dictionaries nor one dictionary."""
+    return texts.filter(~is_dictionary_list(F.col("value_text")))
+
+
+def entities(texts: DataFrame) -> DataFrame:
+    """One row per dictionary of the well-formed rows of :func:`entity_texts`, with its place, code and name."""
+    listed = texts.select("id", "field", F.posexplode(dictionaries(F.col("value_text"))).alias("place", "entries"))
+    return listed.select("id", "field", (F.col("place") + 1).cast("int").alias("position"),
+                         dictionary_value(F.col("entries"), *CODE_KEYS).alias("code"), dictionary_value(F.col("entries"), "name").alias("name"))

@@ -10,6 +10,8 @@ CREDIT_ROLES = [
     "director", "starring", "writers", "producers", "composers", "cinematography", "editors",
     "distributor", "country", "based_on",
 ]
+# The roles that people have; the others name companies, countries and works.
+PERSON_ROLES = CREDIT_ROLES[:7]
 
 
 def constant_columns(movies: DataFrame) -> DataFrame:

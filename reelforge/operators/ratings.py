@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelforge.functions import epoch_to_timestamp
+from reelforge.functions.literals import dictionaries, dictionary_value
 
 # The half-step rating scale 0.5, 1.0, ..., 5.0.
 RATING_SCALE = [i / 2 for i in range(1, 11)]
@@ -335,20 +336,10 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-# A genre entry in the catalog's quoted list form: {'id': 18, 'name': 'Drama'};
-# a name holding an apostrophe is written in double quotes.
-_GENRE_SINGLE = r"'name': '([^']*)'"
-_GENRE_DOUBLE = r"'name': \"([^\"]*)\""
-
-
-def genre_names(genres):
-    """Genre names from the catalog's quoted list text, in order, without repeats."""
-    return F.array_distinct(
-        F.concat(
-            F.coalesce(F.regexp_extract_all(genres, F.lit(_GENRE_SINGLE), 1), F.array().cast("array<string>")),
-            F.coalesce(F.regexp_extract_all(genres, F.lit(_GENRE_DOUBLE), 1), F.array().cast("array<string>")),
-        )
-    )
+def genre_names(genres: Column) -> Column:
+    """Genre names from the catalog's quoted list text, in order, without repeats; none if it can't be read."""
+    names = F.transform(dictionaries(genres), lambda entries: dictionary_value(entries, "name"))
+    return F.array_distinct(F.filter(names, lambda name: name.isNotNull()))
 
 
 def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:

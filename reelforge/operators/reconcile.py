@@ -108,18 +108,38 @@ def matched_pairs_view(pairs: DataFrame) -> DataFrame:
     )
 
 
+def folded_title(title: Column) -> Column:
+    """A title without white space at its ends and regardless of case; null if blank."""
+    return F.nullif(F.lower(F.regexp_replace(title, r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
+def match_by_title(pages: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog films for the pages that no film id leads to, by equal title and release year.
+
+    ``pages`` has record_seq, imdb_id, title and release_date.  Only pages and catalog
+    rows whose film id is null or unknown to the other side take part.  Returns
+    record_seq, title, release_year and kaggle_ids, the ids of all films that fit.
+    """
+    page_ids, film_ids = (side.filter("imdb_id IS NOT NULL").select("imdb_id").distinct() for side in (pages, catalog))
+    keys = [folded_title(F.col("title")).alias("folded"), F.year("release_date").alias("release_year")]
+    open_pages = pages.join(film_ids, "imdb_id", "left_anti").select("record_seq", "title", *keys)
+    open_films = catalog.filter("id IS NOT NULL").join(page_ids, "imdb_id", "left_anti").select("id", *keys)
+    # Reduced before the join, so that repeated catalog rows do not multiply pages.
+    films = open_films.dropna().groupBy("folded", "release_year").agg(F.array_sort(F.collect_set("id")).alias("kaggle_ids"))
+    return open_pages.join(films, ["folded", "release_year"]).select("record_seq", "title", "release_year", "kaggle_ids")
+
+
 def field_agreement(pairs: DataFrame) -> DataFrame:
     """Per pair that reconciliation keeps, whether the two sources agree on each field; null if one is silent.
 
     Blank titles and amounts or running times of 0 mean unknown.  Budgets agree
     within a twentieth of the catalog's, as wiki amounts are rounded.
     """
-    title = lambda c: F.nullif(F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", "")), F.lit(""))
     amount = lambda c: F.nullif(F.col(c).cast("double"), F.lit(0.0))
     wiki, catalog = amount("budget_wiki"), amount("budget_kaggle")
     return pairs.filter(~date_conflict()).select(
         "imdb_id", "record_seq", F.col("id").alias("kaggle_id"),
-        (title("title_wiki") == title("title_kaggle")).alias("title_agrees"),
+        (folded_title(F.col("title_wiki")) == folded_title(F.col("title_kaggle"))).alias("title_agrees"),
         (F.col("release_date_wiki") == F.col("release_date_kaggle")).alias("release_date_agrees"),
         (F.year("release_date_wiki") == F.year("release_date_kaggle")).alias("release_year_agrees"),
         (20 * F.abs(wiki - catalog) <= F.abs(catalog)).alias("budget_agrees"),

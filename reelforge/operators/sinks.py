@@ -8,6 +8,8 @@ row twice, and ``overwrite`` replaces the table as a whole.
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,6 +69,35 @@ class FolderTarget:
         return spark.read.parquet(self.path)
 
 
+@dataclass(frozen=True)
+class TableSet:
+    """Related tables in one folder that are replaced together.
+
+    Every run writes all tables to a folder of its own.  Then one small file,
+    ``_current``, is replaced to name that folder, so readers see either all of the
+    old tables or all of the new ones, and a run that stops half way changes
+    nothing.  Folders of earlier runs stay until they are removed by hand.
+    """
+
+    path: str
+
+    def start(self) -> str:
+        """A new folder to write the tables to, each under its name."""
+        return f"{self.path}/run-{uuid.uuid4().hex}"
+
+    def commit(self, spark: SparkSession, folder: str, tables: Mapping[str, str]) -> None:
+        """Make ``tables``, which maps names to places below ``folder``, the current ones."""
+        rows = [(folder.rpartition("/")[2], name, place) for name, place in tables.items()]
+        spark.createDataFrame(rows, "run string, name string, place string").coalesce(1).write.mode("overwrite").json(f"{self.path}/_current")
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        current = spark.read.schema("run string, name string, place string").json(f"{self.path}/_current")
+        found = current.filter(F.col("name") == name).first()
+        if found is None:
+            raise KeyError(f"{self.path} has no table {name}")
+        return spark.read.parquet(f"{self.path}/{found.run}/{found.place}")
+
+
 def lists_as_json(df: DataFrame, columns: list[str]) -> DataFrame:
     """List columns as compact JSON array text (non-ASCII kept as is); a null list stays null."""
     return df.select(

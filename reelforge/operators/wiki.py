@@ -74,6 +74,19 @@ def cleaned_film_records(records: DataFrame) -> DataFrame:
     return consolidate_keys(fold_keys_to_map(identified, ALT_TITLE_KEYS))
 
 
+def film_pages(records: DataFrame) -> DataFrame:
+    """Title, film id and release date of every film page, with or without a link to a film id.
+
+    Pages are told by a director key and no episode count.  Columns: record_seq,
+    imdb_id, title, release_date.
+    """
+    pages = with_imdb_id(filter_by_keys(records, any_of=FILM_ANY_OF, none_of=FILM_NONE_OF))
+    dates = dict(KEY_PRECEDENCE)["Release date"]
+    texts = pages.select("record_seq", "imdb_id", value_text(map_value("rec", "title")).alias("title"),
+                         F.expr(f"explode(array({resolved_value_sql('rec', dates)}))").alias("released"))
+    return texts.select("record_seq", "imdb_id", "title", parse_release_date(value_text("released")).alias("release_date"))
+
+
 def surviving_records(records: DataFrame) -> DataFrame:
     """The first film record per film id in scrape order, with how many records the id had.
 

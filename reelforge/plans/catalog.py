@@ -43,6 +43,16 @@ def quarantine_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_status_partition(spark, path, "quarantined", "id string, imdb_id string, reasons array<string>")
 
 
+def catalog_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per genre, company, country, language and collection that a kept catalog row names.
+
+    Texts that can't be read replace the table ``catalog_entities_quarantine``, with film id and field.
+    """
+    texts = C.entity_texts(clean_catalog(spark, data_dir))
+    C.malformed_entities(texts).write.mode("overwrite").parquet(table_path(spark, "catalog_entities_quarantine"))
+    return C.entities(texts)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over the raw tables.
 

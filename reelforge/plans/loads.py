@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelforge.operators import loads as LD
 from reelforge.operators import ratings as RT
 from reelforge.operators.reconcile import MOVIES_LIST_COLUMNS
-from reelforge.operators.sinks import FolderTarget, lists_as_json, replace_folder
+from reelforge.operators.movies import film_credits
+from reelforge.operators.sinks import FolderTarget, TableSet, lists_as_json, replace_folder
+from reelforge.operators.warehouse import write_film_warehouse
+from reelforge.plans.catalog import catalog_entities
 from reelforge.plans.inputs import RATINGS, raw_ratings, source_tag, table_file
 from reelforge.plans.movies import build_movies
 from reelforge.plans.wiki import write_infobox_quarantine
-from reelforge.session import table_path
+from reelforge.session import materialize, table_path
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +93,14 @@ def run_film_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(name, int(n)) for name, n in counts], "table_name string, rows_written bigint")
 
 
+def build_film_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the related tables under ``film_warehouse`` together; return the rows that each holds."""
+    movies = materialize(build_movies(spark, data_dir), "movies")
+    ratings = RT.with_rated_at(raw_ratings(spark, data_dir))
+    target = TableSet(table_path(spark, "film_warehouse"))
+    return write_film_warehouse(spark, target, movies, film_credits(movies), catalog_entities(spark, data_dir), ratings)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the tables the loads above leave behind.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from reelforge.operators import catalog as C
 from reelforge.operators import movies as M
+from reelforge.operators import people
 from reelforge.operators import reconcile as R
 from reelforge.operators import wiki as W
 from reelforge.plans.inputs import infobox_records, raw_catalog
+from reelforge.session import materialize
 
 
 def wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,17 @@ def credit_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movies_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.movies_by_release_year(build_movies(spark, data_dir))
+
+
+def match_films_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog films for the film pages that have no usable film id."""
+    # The pages are read twice: for their ids and for their titles.
+    pages = materialize(W.film_pages(infobox_records(spark, data_dir)), "film-pages")
+    return R.match_by_title(pages, catalog_films(spark, data_dir))
+
+
+def frequent_collaborators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of people who worked on two or more films together, in any role."""
+    credits = M.film_credits(build_movies(spark, data_dir)).filter(F.col("role").isin(M.PERSON_ROLES))
+    pairs = people.frequent_pairs(credits.select(F.col("kaggle_id").alias("film"), F.col("name").alias("person")), "film", "person")
+    return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), F.col("shared").alias("films"))

@@ -11,6 +11,7 @@ from reelforge.functions import collapse_range, list_items, scalar_text, value_k
 from reelforge.functions.values import map_value
 from reelforge.functions import patterns as P
 from reelforge.operators import wiki as W
+from reelforge.operators.changes import film_changes
 from reelforge.operators.records import KEY_PRECEDENCE
 from reelforge.plans.inputs import infobox_records, raw_infobox
 from reelforge.session import table_path
@@ -330,6 +331,11 @@ def clean_wiki_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.clean_wiki_films(infobox_records(spark, data_dir))
 
 
+def film_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that changed between successive scrapes of a film."""
+    return film_changes(infobox_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what some jobs above return, over the raw tables.
 

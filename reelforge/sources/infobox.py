@@ -31,7 +31,8 @@ def with_records(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "b
 
     The body is read as the first of two items of an array.  It must end where
     it should, or the second item is not found; read on its own, text after the
-    object would go unnoticed.
+    object would go unnoticed.  The second item is a digest of the body, which a
+    body that closes the array itself can't hold.
 
     Both steps come out of a one-element ``explode`` so that later filters and
     projections refer to a column: without that barrier the optimizer copies the
@@ -39,12 +40,12 @@ def with_records(raw: DataFrame, seq_col: str = "record_seq", body_col: str = "b
     and each body would be parsed many times.
     """
     keep_last_of_repeated_keys(raw.sparkSession)
-    wrapped = F.concat(F.lit("["), F.col(body_col), F.lit(',"end"]'))
+    wrapped = F.concat(F.lit("["), F.col(body_col), F.lit(',"'), F.md5(body_col), F.lit('"]'))
     items = raw.select(
         F.col(seq_col).alias("record_seq"), F.col(body_col).alias("body"),
         F.explode(F.array(F.from_json(wrapped, "array<variant>", {"allowSingleQuotes": "false"}))).alias("_items"),
     )
-    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == "end")
+    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == F.md5("body"))
     rec = F.when(whole, F.try_variant_get(F.get("_items", F.lit(0)), "$", RECORD_SCHEMA))
     return items.select("record_seq", "body", F.explode(F.array(rec)).alias("rec"))
 

@@ -12,7 +12,8 @@ from reelforge.sources.files import read_ratings_csv
 from reelforge.sources.infobox import parse_bodies, quarantined_bodies, read_infobox_json_array, valid_records
 
 GOOD = ['{"a": 1}', ' {"a": {"x": 1, "x": 2}} ', '{"a": 1, "a": 2}', '{}', '{"a": "]\\"end"}']
-BAD = ["{'a': 1}", '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1', "[1]", "null", '"{}"', "", '{"a": 1}, {"b": 2}']
+BAD = ["{'a': 1}", '{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1', "[1]", "null", '"{}"', "", '{"a": 1}, {"b": 2}',
+       '{"a": 1}, "end"] junk', '{"a": 1}, "" ]']
 
 
 def test_only_whole_json_objects_are_records(spark):
