@@ -61,6 +61,40 @@ def test_lines_on_many_pages_of_a_site_go(make_docs):
     assert rows[10] == "menu\nalone" and rows[11] == "copied\nwhole" and rows[41] is None and rows[42] == ""
 
 
+def test_line_shares_match_plain_counts(make_docs):
+    rng = random.Random(9)
+    pages = [(rng.choice("ab"), [f"line {int(rng.paretovariate(0.5))}" for _ in range(6)] + [" ".join(f"{i}x{n}" for n in range(40))])
+             for i in range(300)]
+    totals, held = Counter(site for site, _ in pages), Counter((site, line) for site, lines in pages for line in set(lines))
+    gone = {key for key, n in held.items() if n >= 5 and n > 0.02 * totals[key[0]]}
+    rows = drop_boilerplate_lines(make_docs(["\n".join(lines) for _, lines in pages], sources=[site for site, _ in pages])).collect()
+    assert {r.doc_id: r.text.split("\n") for r in rows} == {i: [x for x in lines if (site, x) not in gone] for i, (site, lines) in enumerate(pages)}
+
+
+def test_near_copies_of_a_page_count_once(make_docs):
+    rng = random.Random(10)
+    article = lambda name: [" ".join(f"{name}{rng.randrange(500)}" for _ in range(40)) for _ in range(4)]
+
+    def copy(lines, n):
+        words = lines[n % 4].split()
+        words[rng.randrange(len(words))] = f"changed{n}"
+        return "\n".join([*lines[:n % 4], " ".join(words), *lines[n % 4 + 1:]])
+
+    families = [article(f"f{i}w") for i in range(40)]
+    texts = ["Home | News\n" + copy(lines, n) for lines in families for n in range(12)]
+    cleaned = [r.text for r in drop_boilerplate_lines(make_docs(texts)).orderBy("doc_id").collect()]
+    assert cleaned == [t.removeprefix("Home | News\n") for t in texts]
+
+    menu = " ".join(f"entry{i}" for i in range(160))
+    short = ["\n".join([menu, *article(f"s{i}w")]) for i in range(60)]
+    assert not any(menu in r.text for r in drop_boilerplate_lines(make_docs(short)).collect())
+
+    famous, others = article("famous"), ["\n".join(article(f"o{i}w")) for i in range(200)]
+    texts = [copy(famous, n) for n in range(100)] + [t + "\nThank you." * (i < 4) for i, t in enumerate(others)]
+    assert [r.text for r in drop_boilerplate_lines(make_docs(texts)).orderBy("doc_id").collect()] == texts
+    assert drop_boilerplate_lines(make_docs(texts).limit(0)).count() == 0
+
+
 def test_near_copies_of_an_article_keep_their_lines(make_docs):
     rng = random.Random(4)
     story = lambda: [" ".join(f"w{rng.randrange(5000)}" for _ in range(20)) for _ in range(12)]
