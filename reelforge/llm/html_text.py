@@ -28,7 +28,9 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins
 ANCHORS = INLINE | frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset(["article", "main"])
-ASIDES = frozenset("nav header footer aside form menu dialog button select".split())
+ASIDES = frozenset("nav header footer aside menu dialog button select".split())
+# A form can also wrap a whole page.
+WRAPPERS = frozenset(["form"])
 # Whole classes, ids and roles that mark a part of the page as not being the article.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary contentinfo cookie cookies "
                         "cookie-banner cookie-notice footer main-menu main-nav masthead menu nav navbar navigation newsletter notice "
@@ -45,74 +47,118 @@ def aside_names(tag: str, attributes: str) -> set[str]:
     return found & (ASIDE_NAMES | COMMENT_NAMES)
 
 
-def page_lines(page: str, kept: set[int]) -> tuple[list[str], bool, int | None]:
-    """The page as one line per block, whether its article is marked as such, and the place of an element to keep.
+class Zones:
+    """The parts of a page that may not belong to its article, as a tree; zone 0 is the page.
 
-    If it is, text outside it leaves empty lines.  Lines made of links alone are
-    empty too, unless they are in a marked article.  An element that holds most of
-    the page's text is part of it whatever its name, unless it holds comments: if
-    one was left out, the page has to be read again with its place in ``kept``.
+    Menus, comments and the like never belong to it.  Other parts are only named like
+    something beside the article, and belong to it if they hold most of the text.
     """
-    lines: list[tuple[str, bool, bool]] = []
-    parts: list[str] = []
-    named: dict[int, int] = {}
-    inside, aside, nested, link, plain, marked, at, last = 0, "", 0, 0, False, False, 0, ""
-    opened = -1
+
+    def __init__(self) -> None:
+        self.parent, self.never, self.size = [0], [False], [0]
+
+    def add(self, parent: int, never: bool) -> int:
+        self.parent.append(parent)
+        self.never.append(never)
+        self.size.append(0)
+        return len(self.parent) - 1
+
+    def left_out(self) -> list[int]:
+        """For each zone the outermost one around it that is not text to read; 0 if it is read."""
+        for zone in range(len(self.parent) - 1, 0, -1):
+            if not self.never[zone]:
+                self.size[self.parent[zone]] += self.size[zone]
+        out = [0]
+        for zone in range(1, len(self.parent)):
+            beside = self.never[zone] or 2 * self.size[zone] <= self.size[0]
+            out.append(out[self.parent[zone]] or (zone if beside else 0))
+        return out
+
+
+def page_lines(page: str) -> tuple[list[str], bool]:
+    """The page as one line per block, and whether its article is marked as such.
+
+    If it is, text outside it leaves empty lines.  Lines made of links alone are empty
+    too, unless they are in a marked article.  Every part that is left out, with all
+    it holds, leaves one empty line.
+    """
+    zones = Zones()
+    lines: list[tuple[str | None, bool, bool, int]] = []
+    parts: list[tuple[str, int]] = []
+    # Open elements: name, the zone around them, whether they hold the article.  A closing tag also ends what was left open in them.
+    opened: list[tuple[str, int, bool]] = []
+    places: dict[str, list[int]] = {}
+    blocks, articles = [-1], set()
+    zone, inside, link, plain, at, last = 0, 0, 0, False, 0, ""
 
     def end_block() -> None:
         nonlocal plain
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, inside > 0, plain))
+        texts: dict[int, list[str]] = {}
+        for text, of in parts:
+            texts.setdefault(of, []).append(text)
+        for of, pieces in texts.items():
+            if text := " ".join(html.unescape("".join(pieces)).split()):
+                lines.append((text, inside > 0, plain, of))
+                zones.size[of] += len(text)
         parts.clear()
         plain = False
 
     for tag in TAG.finditer(page):
-        if not aside and tag.start() > at:
-            parts.append(text := page[at:tag.start()])
-            plain = plain or not link and not text.isspace()
-        if aside and opened in named:
-            named[opened] += len("".join(page[at:tag.start()].split()))
-        name = (tag[2] or "").lower()
-        between, at = page[at:tag.start()], tag.end()
+        between = page[at:tag.start()]
+        if between:
+            parts.append((between, zone))
+            plain = plain or not link and not between.isspace()
+        name, at = (tag[2] or "").lower(), tag.end()
         if not name:
             continue
-        closing = bool(tag[1])
+        closing, inline = bool(tag[1]), name in INLINE
         empty = closing and name == last == "p" and not html.unescape(between).strip()
         last = "" if closing else name
-        if name in CONTAINERS:
-            end_block()
-            inside, aside, marked = max(0, inside + (-1 if closing else 1)), "", True
-        elif aside:
-            if name == aside and not tag[3].endswith("/"):
-                nested += -1 if closing else 1
-                aside = aside if nested else ""
-        elif not closing and name not in VOID and (
-                name in ASIDES or tag[3] and name not in ("html", "body") and tag.start() not in kept and (
-                    names := aside_names(name, tag[3]))):
-            end_block()
-            opened = tag.start()
-            if name not in ASIDES and names.isdisjoint(COMMENT_NAMES):
-                named[opened] = 0
-            lines.append(("", inside > 0, False))
-            aside, nested = name, 1
-        elif name == "a":
-            link = max(0, link + (-1 if closing else 1))
-        elif name == "br":
-            parts.append(" ")
-        elif name not in INLINE:
+        if name == "br":
+            parts.append((" ", zone))
+        elif not inline:
             end_block()
             link = 0
             if empty or name == "hr":
-                lines.append(("", inside > 0, False))
-    if not aside:
-        parts.append(page[at:])
-        plain = plain or not page[at:].isspace()
-    elif opened in named:
-        named[opened] += len("".join(page[at:].split()))
+                lines.append(("", inside > 0, False, zone))
+        elif name == "a":
+            link = max(0, link + (-1 if closing else 1))
+        if closing:
+            # An inline element does not end the block that it is in.
+            if (held := places.get(name)) and (not inline or held[-1] > blocks[-1]):
+                for _ in range(len(opened) - held[-1]):
+                    ended, zone, article = opened.pop()
+                    places[ended].pop()
+                    inside -= article
+                while blocks[-1] >= len(opened):
+                    blocks.pop()
+        elif name not in VOID and not tag[3].endswith("/"):
+            names = aside_names(name, tag[3]) if tag[3] and name not in ("html", "body") else set()
+            places.setdefault(name, []).append(len(opened))
+            if not inline:
+                blocks.append(len(opened))
+            opened.append((name, zone, name in CONTAINERS))
+            if name in ASIDES or name in WRAPPERS or names:
+                zone = zones.add(zone, name in ASIDES or not names.isdisjoint(COMMENT_NAMES))
+                lines.append((None, inside > 0, False, zone))
+            if name in CONTAINERS:
+                inside += 1
+                articles.add(zone)
+    parts.append((page[at:], zone))
+    plain = plain or not page[at:].isspace()
     end_block()
-    largest = max(named, key=named.get, default=-1)
-    most = named and 2 * named[largest] > sum(len(text) for text, *_ in lines) + sum(named.values())
-    return [text if (in_article if marked else plain) else "" for text, in_article, plain in lines], marked, largest if most else None
+
+    left_out = zones.left_out()
+    marked = any(not left_out[z] for z in articles)
+    found, before = [], 0
+    for text, in_article, is_plain, of in lines:
+        if left_out[of]:
+            if left_out[of] != before:
+                found.append("")
+        elif text is not None:
+            found.append(text if (in_article if marked else is_plain) else "")
+        before = left_out[of]
+    return found, marked
 
 
 def between_surge_and_dive(lines: list[str], window: int, surge: int) -> list[str]:
@@ -140,10 +186,7 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
 
     In an article that is marked as such any text is a surge, however short.
     """
-    page, kept = UNREAD.sub(" ", page or ""), set()
-    while (found := page_lines(page, kept))[2] is not None:
-        kept.add(found[2])
-    lines, marked, _ = found
+    lines, marked = page_lines(UNREAD.sub(" ", page or ""))
     return "\n\n".join(between_surge_and_dive(lines, window, 1 if marked else surge))
 
 

@@ -23,11 +23,6 @@ URL_RULES = [
     ("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
     ("allow", "com/fr/"), ("block", "com/de/"),
 ]
-# Words in a host name that mark gambling, drug, adult, spam and advertising sites.
-BLOCKED_HOST_WORDS = [
-    "adserver", "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "phishing", "pharmacy", "pills",
-    "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx",
-]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,7 +60,7 @@ def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES, BLOCKED_HOST_WORDS).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def clean_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from reelforge.llm.batches import in_small_batches
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+WORDS = re.compile(r"[^\W\d_]+")
 N_FEATURES = 4096
 
 
 def ngram_features(text: str | None) -> np.ndarray | None:
     """Square roots of the shares of 1- to 3-grams of the letters, hashed; None without a letter."""
-    words = LETTERS.findall((text or "").lower())
-    if not words:
+    words = WORDS.findall((text or "").lower())
+    # The pattern also takes numbers such as \u00b2 and \u00bd for letters.
+    if not any(c.isalpha() for w in words for c in w):
         return None
     b = np.frombuffer(f" {' '.join(words)} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
     pairs = b[:-1] * np.uint32(263) + b[1:]

@@ -9,9 +9,6 @@ cascade removes these errors: its first level holds the listed keys, the second
 holds the keys of the whole corpus that the first accepts wrongly, the third
 the listed keys that the second accepts, and so on until a level makes no error.
 Over the keys of that corpus membership is exact, and it needs no join.
-
-URLs that no rule fits are judged by the words of their host, which are looked up
-in a cascade of listed words in the same way.
 """
 
 from __future__ import annotations
@@ -26,6 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelforge.session import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
 
@@ -118,45 +117,41 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def candidate_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every key a rule for this URL could have, longest first."""
-    labels = F.split(host, r"\.", -1)
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.array_compact(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]))
-    keys = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
+def candidate_keys(host: Column, path: Column, label_counts: Sequence[int], path_lengths: Sequence[int]) -> Column:
+    """Every key a rule for this URL could have, longest first.
+
+    ``label_counts`` and ``path_lengths`` are those of the rules; no other key can match.
+    """
+    hosts = [F.substring_index(host, ".", -n) for n in label_counts]
+    keys = F.array_distinct(F.array_compact(F.array(*[
+        F.when(F.length(path) >= n, F.concat(h, F.substring(path, 1, n))) for h in hosts for n in path_lengths])))
     by_length = F.transform(keys, lambda k: F.struct((-F.length(k)).alias("order"), k.alias("key")))
     return F.transform(F.array_sort(by_length), lambda x: x["key"])
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_words: Sequence[str] = (),
-               url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``.
 
     ``rules`` are pairs of a verdict (``allow`` or ``block``) and a key (host
     and path prefix).  The longest rule that fits decides.  A URL that no rule fits
-    has a null rule; it is blocked if one of its host's words (runs of letters
-    and digits) is in ``blocked_words``, else allowed.  A null URL, or one
-    without ``://``, has an empty host and path, so it is allowed.
-    Columns of the input that have one of the four names are replaced.
+    has a null rule and is allowed.  So is a null URL, or one without ``://``, which
+    has an empty host and path.  Columns of the input that have one of the four
+    names are replaced.
     """
     rules = [(verdict, _lower_host(key)) for verdict, key in rules]
     if len({key for _, key in rules}) < len(rules):
         raise ValueError("a rule is listed twice")
-    lengths = sorted({len(key) - len(key.split("/", 1)[0]) for _, key in rules}) or [0]
+    hosts = {key: key.split("/", 1)[0] for _, key in rules}
+    label_counts = sorted({host.count(".") + 1 for host in hosts.values()}) or [1]
+    lengths = sorted({len(key) - len(host) for key, host in hosts.items()}) or [0]
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     url = F.col(_quoted(url_col))
     split = pages.select(F.struct("*").alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
-    keyed = split.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths))
+    keyed = split.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), label_counts, lengths))
     hashed = keyed.withColumn("hashes", F.transform("keys", lambda k: F.xxhash64(k)))
-    hashed = hashed.withColumn("words", F.transform(F.array_distinct(F.split("host", "[^a-z0-9]+")), lambda w: F.xxhash64(w)))
-    universe = hashed.select(F.explode("hashes").alias("hash")).distinct()
+    # Stored, so that the URLs are read once for both lists.
+    universe = materialize(hashed.select(F.explode("hashes").alias("hash")).distinct(), "url-keys")
     lists = {v: build_cascade([_spark_hash(k) for verdict, k in rules if verdict == v], universe) for v in (ALLOW, BLOCK)}
-    words = build_cascade([_spark_hash(w) for w in blocked_words], hashed.select(F.explode("words").alias("hash")).distinct())
-
-    @F.pandas_udf("boolean")
-    def has_blocked_word(hashes: pd.Series) -> pd.Series:
-        return hashes.map(lambda h: bool(words.contains(np.asarray(h, dtype=np.int64)).any()))
 
     @F.pandas_udf("allow int, block int")
     def first_listed(hashes: pd.Series) -> pd.DataFrame:
@@ -171,12 +166,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_words
             out[verdict] = first.astype(np.int32)
         return pd.DataFrame(out)
 
-    found = hashed.withColumn("first", first_listed("hashes")).withColumn("bad_host", has_blocked_word("words"))
+    found = hashed.withColumn("first", first_listed("hashes"))
     allow, block = F.col("first.allow"), F.col("first.block")
     return found.select(
         *[F.col(f"page.{_quoted(c)}") for c in others], "host", "path",
-        F.get("keys", F.least(allow, block)).alias("rule"),
-        F.when(allow < block, ALLOW).when((block < allow) | F.col("bad_host"), BLOCK).otherwise(ALLOW).alias("verdict"),
+        F.get("keys", F.least(allow, block)).alias("rule"), F.when(block < allow, BLOCK).otherwise(ALLOW).alias("verdict"),
     )
 
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -124,7 +125,7 @@ def test_language_of_held_out_texts(make_docs):
     langs = [rng.choice(list(sounds)) for _ in range(150)]
     model = train_language_model(make_docs([make(x) for x in langs], langs), rows_per_language=30)
     wanted = [rng.choice(list(sounds)) for _ in range(60)]
-    held_out = make_docs([make(x) for x in wanted] + [None, "", "12 %% 3"])
+    held_out = make_docs([make(x) for x in wanted] + [None, "", "12 %% 3 ²½"])
     rows = {r.doc_id: r.found for r in held_out.select("doc_id", identify(held_out.text, model).alias("found")).collect()}
     assert [rows[i].lang for i in range(60)] == wanted
     assert all(rows[i].lang == "und" and rows[i].score == 0 and rows[i].ambiguous for i in (60, 61, 62))
@@ -239,6 +240,24 @@ def test_the_article_of_a_page_is_kept_whole():
     assert main_text(None) == main_text("") == main_text("<p") == main_text("<nav>a") == ""
 
 
+def test_articles_inside_comments_and_sidebars_stay_out():
+    story = "A long sentence of the story that goes on for quite a while, as such sentences do, and then some."
+    page = "<form id=page><nav>Home</nav><main><p>{}</p>{}<p>The end.</p></main></form>"
+    for inner in ("", '<section class="comments"><article>First!</article></section>', "<aside><article>More</article></aside>",
+                  '<div class="ad"><div>Buy</div> now</div>', "<div class=sidebar>x" * 3 + "</div>" * 3, "<form>Name <select><option>a</select></form>"):
+        assert main_text(page.format(story, inner)) == f"{story}\n\nThe end."
+    assert main_text(page.format(story, 'In the <span class="ad">buy</span>middle')) == f"{story}\n\nIn the middle\n\nThe end."
+
+
+def test_time_to_read_a_page_is_linear_in_nested_parts():
+    took = {}
+    for n in (4_000, 16_000):
+        start = time.process_time()
+        main_text("<div class=sidebar>x" * n)
+        took[n] = time.process_time() - start
+    assert took[16_000] < 10 * took[4_000] + 1
+
+
 def test_short_blocks_of_an_unmarked_page_are_kept():
     story = "A long sentence of the story that goes on for quite a while, as such sentences do, and then some."
     blocks = ["Head", "By Ann", "1 May", "Hi.", story, "Yes.", "No.", "Well.", "So be it."]
