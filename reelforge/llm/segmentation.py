@@ -21,13 +21,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelforge.llm.batches import in_small_batches
 
 SPACE = "▁"
-TEXTS_AT_ONCE = 250
+TEXTS_AT_ONCE = 500
 
 
 class Vocabulary:
@@ -72,7 +72,7 @@ class Lattice:
 
     Every character is a node, followed by one without choices at the end of each
     word.  The choices of a node lie together, from ``first`` on; each has its
-    piece, the node after it, its probability there, and that of all the others.
+    piece, the node after it, its probability there, and the log of that of all the others.
     A character without a piece is spelled in byte pieces over nodes of its own.
     """
 
@@ -136,14 +136,16 @@ class Lattice:
         self.log_chance[:inner] -= weight[self.start[:inner]]
         self.chance = np.exp(self.log_chance)
         degree = self.degree[self.start]
-        self.others = np.where(degree > 1, 1 - self.chance, 0.0)
+        others = np.where(degree > 1, 1 - self.chance, 0.0)
         # Next to a near certain choice the others' small sum would be lost in rounding.
         sure = np.flatnonzero((degree > 1) & (self.chance > 0.9))
-        self.others[sure], turn = 0.0, 1
+        others[sure], turn = 0.0, 1
         while len(sure := sure[degree[sure] > turn]):
             first = self.first[self.start[sure]]
-            self.others[sure] += self.chance[first + (sure - first + turn) % degree[sure]]
+            others[sure] += self.chance[first + (sure - first + turn) % degree[sure]]
             turn += 1
+        with np.errstate(divide="ignore"):
+            self.log_others = np.log(others)
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random choices from each node to the end of its word, one after another, and how many each took."""
@@ -197,15 +199,19 @@ class Search:
     groups: list[tuple[float, int, np.ndarray, int, float, tuple[int, ...]]] = field(default_factory=list)
     made: int = 0
 
-    def keys(self, purpose: int, n: int) -> np.ndarray:
-        """``n`` keys for random numbers that no other purpose gets."""
-        start = (self.key + purpose * 0xA0761D6478BD642F) % 2**64
-        return np.arange(n, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95) + np.uint64(start)
+    def first_key(self, purpose: int) -> int:
+        """Where the keys for random numbers begin that no other purpose gets (see :func:`spread_keys`)."""
+        return (self.key + purpose * 0xA0761D6478BD642F) % 2**64
 
-    def add_groups(self, values: np.ndarray, path: np.ndarray, steps: np.ndarray, before: np.ndarray, excluded: list[tuple[int, ...]]) -> None:
-        for value, step, log_prob, out in zip(values.tolist(), steps.tolist(), before.tolist(), excluded):
-            heapq.heappush(self.groups, (-value, self.made, path, step, log_prob, out))
-            self.made += 1
+    def add_group(self, value: float, path: np.ndarray, step: int, log_prob: float, excluded: tuple[int, ...]) -> None:
+        heapq.heappush(self.groups, (-value, self.made, path, step, log_prob, excluded))
+        self.made += 1
+
+
+def spread_keys(first: Sequence[int], sizes: np.ndarray) -> np.ndarray:
+    """For each text as many keys for random numbers as ``sizes`` says, from its first one on."""
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95) + np.repeat(np.array(first, dtype=np.uint64), sizes)
 
 
 def sample_segmentations(searches: Sequence[Search], lattice: Lattice, k: int) -> None:
@@ -214,57 +220,63 @@ def sample_segmentations(searches: Sequence[Search], lattice: Lattice, k: int) -
     ``log_inclusion`` is the log of the probability that a path is among the
     ``k``, given the best noisy value outside them; it is 0 if all paths are taken.
     """
-    nothing = np.empty(0, np.int32)
+    nothing, one = np.empty(0, np.int32), np.ones(1, np.int64)
+    chance = lambda search, purpose: float(uniform(spread_keys([search.first_key(purpose)], one), 0)[0])
     for search in searches:
-        noise = -math.log(-math.log(uniform(search.keys(0, 1), 0)[0]))
-        search.add_groups(np.array([noise]), nothing, np.zeros(1, int), np.zeros(1), [()])
-    for turn in range(k + 1):
-        opened, nodes, keys = [], [], []
+        search.add_group(-math.log(-math.log(chance(search, 0))), nothing, 0, 0.0, ())
+    for turn in range(k):
+        opened, nodes = [], []
         for search in searches:
             if not search.groups:
                 continue
             negative, _, path, step, before, excluded = heapq.heappop(search.groups)
-            head, rest, starts = path[:step], 0.0, lattice.roots[search.words]
+            head, rest, starts, chosen = path[:step], 0.0, lattice.roots[search.words], nothing
             if excluded:
                 node = lattice.start[path[step]]
                 options = [c for c in range(lattice.first[node], lattice.first[node] + lattice.degree[node]) if c not in excluded]
                 chances = np.cumsum(lattice.chance[options])
-                pick = int(np.searchsorted(chances, uniform(search.keys(3 * turn + 1, 1), 0)[0] * chances[-1], side="right"))
-                pick = min(pick, len(options) - 1)
-                chosen, rest = options.pop(pick), float(lattice.chance[options].sum())
+                pick = int(np.searchsorted(chances, chance(search, 3 * turn + 1) * chances[-1], side="right"))
+                choice = options.pop(min(pick, len(options) - 1))
+                rest, chosen = float(lattice.chance[options].sum()), np.array([choice], np.int32)
                 word = np.count_nonzero(lattice.degree[lattice.after[head]] == 0)
-                head, starts = np.append(head, np.int32(chosen)), np.append(lattice.after[chosen], starts[word + 1:])
-            opened.append((search, -negative, head, step, before, excluded, rest, len(starts)))
+                starts = np.append(lattice.after[choice], starts[word + 1:])
+            opened.append((search, -negative, head, chosen, before, excluded, rest))
             nodes.append(starts)
-            keys.append(search.keys(3 * turn + 2, len(starts)))
         if not opened:
             break
-        steps, counts = lattice.walk(np.concatenate(nodes), np.concatenate(keys))
-        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *[o[-1] for o in opened]])].tolist()
-        for (search, bound, head, step, before, excluded, rest, _), a, b in zip(opened, ends, ends[1:]):
-            path = np.concatenate([head, steps[a:b]])
-            new = path[step:]
-            logs = lattice.log_chance[new]
-            reached = before + np.cumsum(logs)
-            search.samples.append(Sample(path, float(reached[-1]) if len(new) else before, bound))
-            wanted = k + 1 - len(search.samples)
-            others = lattice.others[new]
-            if excluded:
-                others[0] = rest
-            branch = np.flatnonzero(others > 0)
-            if not wanted or not len(branch):
-                continue
-            # The highest noisy value in each group, given that it is below that of the group opened.
-            mass = (reached - logs)[branch] + np.log(others[branch])
-            noise = -np.log(uniform(search.keys(3 * turn + 3, len(branch)), 0))
-            values = mass - np.log(np.exp(mass - bound) + noise)
-            best = np.argpartition(-values, wanted - 1)[:wanted] if len(values) > wanted else np.arange(len(values))
-            at = branch[best]
-            out = [(*(excluded if i == 0 else ()), c) for i, c in zip(at.tolist(), new[at].tolist())]
-            search.add_groups(values[best], path, step + at, (reached - logs)[at], out)
+        sizes = np.fromiter(map(len, nodes), np.int64, len(nodes))
+        steps, counts = lattice.walk(np.concatenate(nodes), spread_keys([o[0].first_key(3 * turn + 2) for o in opened], sizes))
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *sizes])].tolist()
+        # The new steps of all texts, one text after another.
+        new = np.concatenate([part for o, a, b in zip(opened, ends, ends[1:]) for part in (o[3], steps[a:b])])
+        sizes = np.diff(ends) + np.fromiter((len(o[3]) for o in opened), np.int64, len(opened))
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        logs = lattice.log_chance[new]
+        reached = np.empty(len(new))
+        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            np.cumsum(logs[a:b], out=reached[a:b])
+        reached += np.repeat([o[4] for o in opened], sizes)
+        earlier = reached - logs
+        # The highest noisy value in each group that leaves a path at a step, given that it is below that of the group opened.
+        mass = lattice.log_others[new]
+        split = [i for i, o in enumerate(opened) if o[5]]
+        mass[ends[split]] = [math.log(opened[i][6]) if opened[i][6] > 0 else -math.inf for i in split]
+        mass += earlier
+        noise = -np.log(uniform(spread_keys([o[0].first_key(3 * turn + 3) for o in opened], sizes), 0))
+        values = mass - np.log(np.exp(mass - np.repeat([o[1] for o in opened], sizes)) + noise)
+        ends = ends.tolist()
+        for (search, bound, head, _, before, excluded, _), a, b in zip(opened, ends, ends[1:]):
+            path = np.concatenate([head, new[a:b]])
+            search.samples.append(Sample(path, float(reached[b - 1]) if b > a else before, bound))
+            wanted, own = k + 1 - len(search.samples), values[a:b]
+            best = np.argpartition(-own, wanted - 1)[:wanted] if len(own) > wanted else np.arange(len(own))
+            for at in best.tolist():
+                if own[at] > -math.inf:
+                    out = (*(excluded if at == 0 else ()), int(new[a + at]))
+                    search.add_group(float(own[at]), path, len(head) + at, float(earlier[a + at]), out)
     for search in searches:
-        if len(search.samples) > k:
-            threshold = search.samples.pop().noisy
+        if search.groups:
+            threshold = -search.groups[0][0]
             for s in search.samples:
                 rate = math.exp(min(s.log_prob - threshold, 700.0))
                 s.log_inclusion = math.log(-math.expm1(-rate)) if rate > 1e-12 else s.log_prob - threshold
@@ -316,8 +328,17 @@ def sampled_encodings(rows: DataFrame, key_cols: Sequence[str], text_col: str, m
     return wanted.mapInArrow(run, f"{kinds}, sample int, ids array<int>, log_prob double, log_inclusion double")
 
 
-def decode_ids(ids: Sequence[int], model_file: str) -> str:
-    """The text that ``ids`` spell; any segmentation of a text gives that text back."""
-    from sentencepiece import SentencePieceProcessor
+def decode(ids: Column, model_file: str) -> Column:
+    """The text that an array of piece ids spells; any segmentation of a text gives that text back.
+
+    Null ids give null, and an empty array an empty text.
+    """
+    @F.arrow_udf("string")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from sentencepiece import SentencePieceProcessor
+
+        processor = SentencePieceProcessor(model_file=model_file)
+        for batch in batches:
+            yield pa.array([None if x is None else processor.decode(x) for x in batch.to_pylist()], pa.string())
 
-    return SentencePieceProcessor(model_file=model_file).decode(list(ids))
+    return run(ids)

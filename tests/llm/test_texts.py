@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from reelforge.llm import katz, segmentation, simhash
 from reelforge.llm.html_text import main_text
@@ -167,12 +168,14 @@ def test_katz_scores_match_a_plain_model_and_sum_to_one(make_docs):
 def test_sampled_segmentations_are_distinct_and_decode_to_the_text(make_docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["Reading  with noise\n", " x", "日本 😀 end ", "", None, "a"]
-    rows = segmentation.sampled_encodings(make_docs(texts), ["doc_id"], "text", model, k=5).collect()
+    encoded = segmentation.sampled_encodings(make_docs(texts), ["doc_id"], "text", model, k=5)
+    rows = encoded.withColumn("decoded", segmentation.decode(F.col("ids"), model)).collect()
     assert {tuple(r) for r in map(lambda r: (r.doc_id, r.sample, *r.ids), rows)} == {
         (r.doc_id, r.sample, *r.ids) for r in segmentation.sampled_encodings(make_docs(texts), ["doc_id"], "text", model, k=5).collect()}
     for i, text in enumerate(texts):
         ids = [tuple(r.ids) for r in rows if r.doc_id == i]
-        assert len(set(ids)) == len(ids) and all(segmentation.decode_ids(x, model) == (text or "") for x in ids)
+        assert len(set(ids)) == len(ids) and {r.decoded for r in rows if r.doc_id == i} == {text or ""}
+    assert segmentation.sampled_encodings(make_docs(texts).limit(0), ["doc_id"], "text", model).count() == 0
     assert sum(r.doc_id == 0 for r in rows) == 5 and sum(r.doc_id == 3 for r in rows) == 1
 
 
