@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelforge.llm.batches import in_small_batches
 
 SPACE = "▁"
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 250
 
 
 class Vocabulary:
