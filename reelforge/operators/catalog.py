@@ -155,3 +155,30 @@ def entities(texts: DataFrame) -> DataFrame:
     listed = texts.select("id", "field", F.posexplode(dictionaries(F.col("value_text"))).alias("place", "entries"))
     return listed.select("id", "field", (F.col("place") + 1).cast("int").alias("position"),
                          dictionary_value(F.col("entries"), *CODE_KEYS).alias("code"), dictionary_value(F.col("entries"), "name").alias("name"))
+
+
+def entity_names(text: Column) -> Column:
+    """The different names in one quoted list, in order; null if it is null or can't be read."""
+    names = F.transform(dictionaries(text), lambda entries: dictionary_value(entries, "name"))
+    return F.array_distinct(F.filter(names, lambda name: name.isNotNull()))
+
+
+def market_report(films: DataFrame) -> DataFrame:
+    """Films and revenue by genre, production country and release decade, with every subtotal.
+
+    A null genre, country or decade stands for all of them together; films without a
+    genre or country have the name '', those without a date decade 0.  A film has one
+    row for each of its combinations, subtotals included, so plain sums count it once
+    in every figure and Spark adds up most of them before the shuffle.
+    """
+    names = {"genres": "genre", "production_countries": "country"}
+    rows = films.filter("id IS NOT NULL").select("id", "release_date", "revenue", *[entity_names(F.col(c)).alias(n) for c, n in names.items()])
+    merged = rows.groupBy("id").agg(F.min("release_date").alias("released"), F.max("revenue").alias("revenue"),
+                                    *[F.array_distinct(F.flatten(F.collect_set(n))).alias(n) for n in names.values()])
+    decade = F.coalesce(F.floor(F.year("released") / 10) * 10, F.lit(0)).cast("int")
+    groups = {n: F.when(F.size(n) > 0, F.array_append(n, None)).otherwise(F.array(F.lit(""), F.lit(None))) for n in names.values()}
+    spread = merged.select(F.nullif("revenue", F.lit(0.0)).alias("revenue"), F.array(decade, F.lit(None)).alias("decade"), *[g.alias(n) for n, g in groups.items()])
+    for name in (*groups, "decade"):
+        spread = spread.withColumn(name, F.explode(name))
+    return spread.groupBy("genre", "country", "decade").agg(
+        F.count("*").alias("films"), F.count("revenue").alias("films_with_revenue"), F.sum("revenue").alias("revenue"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelforge.functions import epoch_to_timestamp
-from reelforge.functions.literals import dictionaries, dictionary_value
+from reelforge.operators.catalog import entity_names
 
 # The half-step rating scale 0.5, 1.0, ..., 5.0.
 RATING_SCALE = [i / 2 for i in range(1, 11)]
@@ -336,12 +336,6 @@ def approx_median_rating(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
-def genre_names(genres: Column) -> Column:
-    """Genre names from the catalog's quoted list text, in order, without repeats; none if it can't be read."""
-    names = F.transform(dictionaries(genres), lambda entries: dictionary_value(entries, "name"))
-    return F.array_distinct(F.filter(names, lambda name: name.isNotNull()))
-
-
 def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog genre: films, rated films, ratings, distinct raters and mean rating.
 
@@ -350,7 +344,7 @@ def genre_rating_stats(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     film_genres = (
         catalog.filter(F.col("id").isNotNull())
-        .select(F.col("id").alias("movie_id"), F.explode(genre_names(F.col("genres"))).alias("genre"))
+        .select(F.col("id").alias("movie_id"), F.explode(entity_names(F.col("genres"))).alias("genre"))
         .distinct()
     )
     films = film_genres.groupBy("genre").agg(F.count(F.lit(1)).alias("films"))

@@ -53,6 +53,11 @@ def catalog_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.entities(texts)
 
 
+def film_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films and revenue of the kept catalog rows by genre, country and decade, with every subtotal."""
+    return C.market_report(clean_catalog(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return, over the raw tables.
 
