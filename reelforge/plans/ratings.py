@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelforge.functions import epoch_to_timestamp, to_integer
+from reelforge.operators import history
 from reelforge.operators import catalog as C
 from reelforge.operators import ratings as RT
 from reelforge.operators.loads import LatestRatingsTable
@@ -115,6 +116,11 @@ def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.heavy_hitters(raw_ratings(spark, data_dir), share=0.01)
 
 
+def ratings_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rating with what was known about its film and its rater just before it."""
+    return history.ratings_with_history(raw_ratings(spark, data_dir))
+
+
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's mean rating per UTC year and its change from the year before."""
     rated = raw_ratings(spark, data_dir).filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
@@ -276,6 +282,16 @@ SELECT f.genre, CAST(f.films AS BIGINT) AS films, CAST(coalesce(s.rated_films, 0
 FROM films f LEFT JOIN stats s ON f.genre = s.genre
 """
 
+RATINGS_WITH_HISTORY_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(CAST(rated_epoch AS BIGINT) * 1000000) AS rated_at,
+       count(*) OVER film AS film_count, avg(rating) OVER film AS film_mean,
+       count(*) OVER rater AS user_count, avg(rating) OVER rater AS user_mean, avg(rating) OVER everyone AS overall_mean
+FROM film_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+WINDOW film AS (PARTITION BY movie_id ORDER BY rated_epoch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       rater AS (PARTITION BY user_id ORDER BY rated_epoch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       everyone AS (ORDER BY rated_epoch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 RATING_DRIFT_SQL = """
 WITH yearly AS (
   SELECT movie_id, CAST(year(make_timestamp(rated_epoch * 1000000)) AS INTEGER) AS rating_year,

@@ -14,6 +14,7 @@ from reelforge.plans import catalog, loads, ratings, streams, wiki
 CASES = [
     ("rating_counts", ratings.rating_counts, ratings.RATING_COUNTS_SQL),
     ("rating_histogram", ratings.rating_histogram, ratings.RATING_HISTOGRAM_SQL),
+    ("ratings_with_history", ratings.ratings_with_history, ratings.RATINGS_WITH_HISTORY_SQL),
     ("rating_drift", ratings.rating_drift, ratings.RATING_DRIFT_SQL),
     ("movie_rating_stats", ratings.movie_rating_stats, ratings.MOVIE_RATING_STATS_SQL),
     ("user_activity", ratings.user_activity, ratings.USER_ACTIVITY_SQL),
