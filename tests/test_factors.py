@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from reelforge.operators.factors import fit_factors, recommend_by_factors
+from reelforge.operators.factors import _cell_terms, fit_factors, recommend_by_factors
 from reelforge.operators.models import fit_biases
+from reelforge.session import materialize
 
 
 def dense_model(ratings, reg=10.0, rank=8, rounds=10):
@@ -52,3 +54,25 @@ def test_the_best_unrated_films_of_every_user(spark):
         assert {f for _, f, _ in found[user]} == {f for _, f in best}
     assert recommend_by_factors(everyone.limit(0), films, rated, 0.0).count() == 0
     assert recommend_by_factors(everyone, films.limit(0), rated, 0.0).count() == 0
+
+
+def test_a_cell_sends_one_row_of_terms_for_each_film():
+    rng = np.random.default_rng(4)
+    users, v, y = np.arange(500) * 3, rng.normal(size=(500, 2)), rng.normal(size=1000)
+    films = np.repeat([7, 9], 500)
+    cell = pa.table({"u": [np.tile(users, 2)], "i": [films], "y": [y]})
+    order = rng.permutation(500)
+    terms = _cell_terms("i", "u", 2)(cell, pa.table({"id": users[order], "v": v[order].tolist()}))
+    assert terms["id"].to_pylist() == [7, 9]
+    for n, (a, b) in enumerate([(v[:, 0], v[:, 0]), (v[:, 0], v[:, 1]), (v[:, 1], v[:, 1])]):
+        assert np.allclose(terms[f"s{n}"].to_numpy(), [a @ b] * 2)
+    assert np.allclose(terms["s3"].to_numpy(), [v[:, 0] @ y[:500], v[:, 0] @ y[500:]])
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    shuffled = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()) if f.getName().startswith("shuffle_")}
+    before = shuffled()
+    stored = materialize(spark.range(1000).repartition(3, "id"), "numbers")
+    assert not shuffled() - before
+    assert stored.count() == 1000
