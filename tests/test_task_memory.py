@@ -24,6 +24,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_user_activity_does_not_multiply_ratings(spark, rows, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 20)
+    found = RT.user_activity(frame(spark, rows))
+    assert "Expand" not in plan(found) and "REPARTITION_BY_NUM" in plan(found)
+    for r in found.collect():
+        own = [x for x in rows if x[0] == r.user_id]
+        rated = [x[2] for x in own if x[2] is not None]
+        assert (r.ratings, r.films, r.active_days) == (len(own), len({x[1] for x in own} - {None}), len({x[3] // 86400 for x in own}))
+        assert r.mean_rating == (pytest.approx(sum(rated) / len(rated)) if rated else None)
+    assert found.count() == len({x[0] for x in rows})
+
+
 def test_sketches_of_films_are_shared_by_tasks(spark, rows, monkeypatch):
     monkeypatch.setattr(RT, "FILMS_PER_TASK", 5)
     # Film 7 is above a thousandth of all ratings, as are all films of so small a table; 2000 more are not.
