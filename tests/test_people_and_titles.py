@@ -30,6 +30,33 @@ def test_frequent_pairs_match_counting_all_pairs(spark, min_shared):
     assert frequent_pairs(spark.createDataFrame([], "film long, who string"), "film", "who").count() == 0
 
 
+def most_joined_rows(df) -> int:
+    """The most rows that one join made while ``df`` was collected."""
+    found, left = [0], [df._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        name = node.nodeName()
+        if "Join" in name:
+            found.append(node.metrics().apply("numOutputRows").value())
+        if name == "AdaptiveSparkPlan":
+            left.append(node.executedPlan())
+        elif "QueryStage" in name:
+            left.append(node.plan())
+        left += [node.children().apply(i) for i in range(node.children().size())]
+    return max(found)
+
+
+def test_pairs_are_not_joined_with_all_groups_of_a_member(spark):
+    # Twenty people with 200 films of their own each, and one small film for every two of them.
+    people = [f"p{i:02}" for i in range(20)]
+    links = [(1000 * i + n, who) for i, who in enumerate(people) for n in range(200)]
+    pairs = list(itertools.combinations(people, 2))
+    links += [(100_000 + 2 * n + twice, who) for n, pair in enumerate(pairs) for twice in (0, 1) for who in pair]
+    found = frequent_pairs(spark.createDataFrame(links, "film long, who string"), "film", "who")
+    assert {(r.a, r.b): r.shared for r in found.collect()} == dict.fromkeys(pairs, 2)
+    assert most_joined_rows(found) <= 2 * len(pairs)
+
+
 def test_collaborators_of_the_movies_table(spark, small_dir):
     films = defaultdict(set)
     for r in movies.film_credits(spark, small_dir).collect():
