@@ -9,6 +9,7 @@ Spark application, goes on where the last one stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelforge.plans.inputs import RATINGS, source_tag, table_file
 from reelforge.session import path_exists, table_path
@@ -46,14 +47,14 @@ def _run_aggregate(spark: SparkSession, data_dir: str, name: str, build, keys: l
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_aggregate(
-        spark, data_dir, "rating_counts_stream", ST.rating_counts_stream, ["movie_id", "rating"]
+        spark, data_dir, "rating_count_sums", ST.rating_counts_stream, ["movie_id", "rating"]
     ).select("movie_id", "rating", "count")
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_aggregate(
-        spark, data_dir, "daily_rating_counts_stream", ST.daily_counts_stream, ["day", "movie_id"]
-    ).select("day", "movie_id", "ratings", "mean_rating")
+        spark, data_dir, "daily_rating_sums", ST.daily_counts_stream, ["day", "movie_id"]
+    ).select("day", "movie_id", "ratings", F.try_divide("total", "rated").alias("mean_rating"))
 
 
 # ---------------------------------------------------------------------------

@@ -1,17 +1,16 @@
 """Structured Streaming jobs over ratings arriving as files.
 
-State and progress live in checkpoint folders, so a stopped query started
-again on the same checkpoint resumes where it left off and counts every row
-exactly once.  No watermark is set: a rating arriving a year late still
-updates its own group, which keeps aggregate state for every group (a
-RocksDB state store is the usual choice at scale).
-
-Aggregates are written as a change log: each micro-batch appends the groups
-it changed, with their full new values, under its own batch folder (written
-with ``overwrite``, so replaying a batch after a failure is idempotent).
-The current table is the latest row per group across batches; a snapshot
-of it can be written from time to time so readers start from the snapshot
-instead of the whole log.
+Progress lives in checkpoint folders, so a stopped query started again on the
+same checkpoint resumes where it left off and counts every row exactly once.
+
+Aggregates are counts and sums, which can be added up in any order.  Each
+micro-batch adds up its own rows and appends the result to a change log, under
+a folder of its own (written with ``overwrite``, so replaying a batch after a
+failure is idempotent).  The log is the durable state: no group has to stay in
+memory, and a rating arriving a year late still updates its own group.  The
+current table is the sum of a group's rows across batches; a snapshot of it can
+be written from time to time so readers start from the snapshot instead of the
+whole log.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from reelforge.functions import epoch_to_timestamp
 from reelforge.session import path_exists
@@ -52,20 +50,26 @@ def append_ratings(stream: DataFrame, table: str, checkpoint: str) -> StreamingQ
     )
 
 
+def _add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group with the sums of all other columns.
+
+    Groups hardly repeat among the rows of one task, so rows are dealt out by group first.
+    """
+    return rows.repartition(*keys).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
 def _changelog_writer(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{table}/changes/batch_id={batch_id}"
-        )
+        keys = [c for c in batch.columns if c != "sums"]
+        _add_up(batch.select(*keys, "sums.*"), keys).write.mode("overwrite").parquet(f"{table}/changes/batch_id={batch_id}")
 
     return write
 
 
-def upsert_aggregate(aggregated: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregate in update mode, appending each batch's changed groups to the log."""
+def upsert_aggregate(rows: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Add up a stream of group columns and a struct ``sums`` of numbers, appending each batch's groups to the log."""
     return (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        rows.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_changelog_writer(table))
         .trigger(availableNow=True)
         .start()
@@ -80,18 +84,20 @@ def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
     return int(row.batch_id) if row else None
 
 
+def _newest_batch(spark: SparkSession, table: str) -> int | None:
+    return spark.read.parquet(f"{table}/changes").agg(F.max("batch_id")).first()[0]
+
+
 def current_aggregate(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row per group: the newest snapshot plus the change batches after it."""
+    """The sums per group: the newest snapshot plus the change batches after it."""
     log = spark.read.parquet(f"{table}/changes")
     snap = _latest_snapshot(spark, table)
-    if snap is not None:
-        recent = log.filter(F.col("_batch") > F.lit(snap)).drop("batch_id")
-        base = spark.read.parquet(f"{table}/snapshots/batch_id={snap}").withColumn("_batch", F.lit(snap).cast("bigint"))
-        log = base.unionByName(recent)
-    else:
-        log = log.drop("batch_id")
-    latest = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n", "_batch")
+    if snap is None:
+        return _add_up(log.drop("batch_id"), keys)
+    base = spark.read.parquet(f"{table}/snapshots/batch_id={snap}")
+    if snap == _newest_batch(spark, table):
+        return base
+    return _add_up(base.unionByName(log.filter(F.col("batch_id") > F.lit(snap)).drop("batch_id")), keys)
 
 
 def snapshot_aggregate(spark: SparkSession, table: str, keys: list[str]) -> int | None:
@@ -104,7 +110,7 @@ def snapshot_aggregate(spark: SparkSession, table: str, keys: list[str]) -> int
     """
     if not path_exists(spark, f"{table}/changes"):
         return None
-    newest = spark.read.parquet(f"{table}/changes").agg(F.max("_batch")).first()[0]
+    newest = _newest_batch(spark, table)
     if newest is None or newest == _latest_snapshot(spark, table):
         return newest
     current = current_aggregate(spark, table, keys)
@@ -117,12 +123,12 @@ def snapshot_aggregate(spark: SparkSession, table: str, keys: list[str]) -> int
 
 def rating_counts_stream(stream: DataFrame) -> DataFrame:
     kept = stream.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
-    return kept.groupBy("movie_id", "rating").agg(F.count("user_id").alias("count"))
+    return kept.select("movie_id", "rating", F.struct(F.col("user_id").isNotNull().cast("bigint").alias("count")).alias("sums"))
 
 
 def daily_counts_stream(stream: DataFrame) -> DataFrame:
+    """Per UTC day and film: ``ratings``, and ``rated`` and ``total`` of the rows that have a rating."""
     kept = stream.filter(F.col("movie_id").isNotNull())
     day = F.to_date(epoch_to_timestamp(F.col("rated_epoch")))
-    return kept.groupBy(day.alias("day"), "movie_id").agg(
-        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")
-    )
+    sums = F.struct(F.lit(1).cast("bigint").alias("ratings"), F.col("rating").isNotNull().cast("bigint").alias("rated"), F.col("rating").alias("total"))
+    return kept.select(day.alias("day"), "movie_id", sums.alias("sums"))

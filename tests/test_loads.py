@@ -151,3 +151,23 @@ def test_latest_table_merges_batches_in_any_order(spark):
             table.merge(RT.rating_versions(b))
         results.append(sorted(tuple(r) for r in table.read().collect()))
     assert results[0] == results[1] == [(1, 1, 5.0, 10, 3), (2, 1, 3.0, 1, 1)]
+
+
+def test_stream_adds_up_days_without_state_in_memory(spark):
+    scratch = _scratch()
+    src, table, ckpt = (os.path.join(scratch, name) for name in ("incoming", "days", "ckpt"))
+    day = 86_400
+
+    def run(rows):
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(os.path.join(src, "part"))
+        q = ST.upsert_aggregate(ST.daily_counts_stream(ST.read_rating_stream(spark, f"{src}/*")), table, ckpt)
+        q.awaitTermination()
+        assert not q.lastProgress["stateOperators"]
+        return {(r.day.isoformat(), r.movie_id): (r.ratings, r.rated, r.total) for r in ST.current_aggregate(spark, table, ["day", "movie_id"]).collect()}
+
+    assert run([(1, 1, 4.0, 400 * day), (2, 1, None, 400 * day + 5), (2, None, 3.0, 5), (3, 2, None, 0)]) == {
+        ("1971-02-05", 1): (2, 1, 4.0), ("1970-01-01", 2): (1, 0, None)}
+    ST.snapshot_aggregate(spark, table, ["day", "movie_id"])
+    # A row that comes more than a year late, and one for a day that the snapshot holds.
+    assert run([(4, 1, 2.0, 1), (5, 1, 1.0, 400 * day)]) == {
+        ("1971-02-05", 1): (3, 2, 5.0), ("1970-01-01", 2): (1, 0, None), ("1970-01-01", 1): (1, 1, 2.0)}
