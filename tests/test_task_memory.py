@@ -49,3 +49,17 @@ def test_sketches_of_films_are_shared_by_tasks(spark, rows, monkeypatch):
     got = {r.movie_id: r.raters_estimate for r in found.collect()}
     assert got.keys() == raters.keys()
     assert all(abs(got[film] - len(users)) <= 0.05 * len(users) for film, users in raters.items())
+
+
+def test_raters_of_genres_are_counted_per_user(spark, rows, monkeypatch):
+    monkeypatch.setattr(RT, "ROWS_PER_TASK", 20)
+    genres = {film: {f"g{film % 3}", f"g{film % 5}"} for film in range(1, 40)}
+    catalog = spark.createDataFrame([(film, str([{"id": 1, "name": g} for g in sorted(names)])) for film, names in genres.items()], "id bigint, genres string")
+    found = RT.genre_rating_stats(frame(spark, rows), catalog)
+    assert "Expand" not in plan(found) and "REPARTITION_BY_NUM" in plan(found)
+    for r in found.collect():
+        own = [x for x in rows if r.genre in genres.get(x[1], ())]
+        rated = [x[2] for x in own if x[2] is not None]
+        assert (r.films, r.rated_films) == (sum(r.genre in names for names in genres.values()), len({x[1] for x in own}))
+        assert (r.ratings, r.raters, r.mean_rating) == (len(own), len({x[0] for x in own}), pytest.approx(sum(rated) / len(rated)))
+    assert found.count() == 5
