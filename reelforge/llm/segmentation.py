@@ -28,6 +28,10 @@ from reelforge.llm.batches import in_small_batches
 
 SPACE = "▁"
 TEXTS_AT_ONCE = 250
+# The branches of a vocabulary are looked up in a table of 2**SLOT_BITS slots.
+SLOT_BITS, SPREAD = 20, 0x1E3779B97F4A7C15
+# Stands after the last character of a word; no piece has it.
+NO_CHAR = 2**21 - 1
 
 
 class Vocabulary:
@@ -42,8 +46,10 @@ class Vocabulary:
                 if state == len(ends):
                     ends.append((-1, 0.0))
             ends[state] = end
-        self.keys = np.array(sorted(branches), dtype=np.int64)
-        self.states = np.array([branches[key] for key in sorted(branches)], dtype=np.int64)
+        self.keys, self.states = np.array(sorted(branches.items()), dtype=np.int64).reshape(-1, 2).T.copy()
+        slots = self._slots(self.keys)
+        self.table = np.zeros(2**SLOT_BITS, np.int32)
+        self.table[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(slots)))
         self.ids, self.scores = np.array([e[0] for e in ends]), np.array([e[1] for e in ends])
         self.byte_ids, self.byte_score = byte_ids, byte_score
 
@@ -60,10 +66,16 @@ class Vocabulary:
         pieces = {processor.id_to_piece(i): (i, -math.log(rank + 2)) for rank, i in enumerate(ranked)}
         return cls(pieces, [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)], -math.log(len(ranked) + 2))
 
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return keys * SPREAD >> (63 - SLOT_BITS) & (2**SLOT_BITS - 1)
+
     def follow(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """The states after one more character, or -1."""
         keys = states << 21 | chars
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        at = self.table[self._slots(keys)]
+        # Branches that share a slot are searched for among all.
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.keys, keys[shared]), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.states[at], -1)
 
 
@@ -71,71 +83,82 @@ class Lattice:
     """The lattices of many words.
 
     Every character is a node, followed by one without choices at the end of each
-    word.  The choices of a node lie together, from ``first`` on; each has its
-    piece, the node after it, its probability there, and the log of that of all the others.
+    word.  Nodes equally far from the ends of their words lie together, those of long
+    words first, so that one step through all words reads memory in order.  The
+    choices of a node lie together, from ``first`` on; each has its piece, the node
+    after it, its probability there, and the log of that of all the others.
     A character without a piece is spelled in byte pieces over nodes of its own.
     """
 
-    def __init__(self, words: Sequence[str], vocabulary: Vocabulary) -> None:
-        text = "".join(f"{word} " for word in words)
-        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        ends = np.cumsum(lengths + 1) - 1
-        self.roots = ends - lengths
+    def __init__(self, words: pa.StringArray, vocabulary: Vocabulary) -> None:
+        lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+        order = np.argsort(-lengths, kind="stable")
+        ends = np.cumsum(lengths)[order]
+        # How many words have a node so far from their end, and the first of these nodes.
+        counts = len(words) - np.concatenate([[0], np.cumsum(np.bincount(lengths))])[:-1]
+        column = np.concatenate([[0], np.cumsum(counts)])
+        self.roots = np.empty(len(words), np.int64)
+        self.roots[order] = column[lengths[order]] + np.arange(len(words))
+        inner, n_ends = int(column[-1]), len(words)
+        following = np.arange(inner) - np.repeat(np.concatenate([[0], counts[:-1]]), counts)
+        joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(words)], words), "")[0].as_py()
+        text = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        chars = np.full(inner, NO_CHAR, np.int64)
+        for back, (a, b) in enumerate(zip(column[1:-1].tolist(), column[2:].tolist()), 1):
+            chars[a:b] = text[ends[:b - a] - back]
+
         # By size of the piece; no node has two choices of one size.
-        found, at, states, size = [], np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
+        found, at = [], np.arange(n_ends, inner)
+        end, states = at, np.zeros(len(at), np.int64)
         while len(at):
-            states = vocabulary.follow(states, chars[at + size])
-            at, states, size = at[states >= 0], states[states >= 0], size + 1
-            hit = vocabulary.ids[states] >= 0
-            start, state = at[hit], states[hit]
-            found.append((start, start + size, start + size, vocabulary.ids[state], vocabulary.scores[state]))
-        unspelled = np.ones(len(chars), dtype=bool)
-        unspelled[ends] = False
+            states = vocabulary.follow(states, chars[end])
+            on = np.flatnonzero(states >= 0)
+            at, end, states = at[on], following[end[on]], states[on]
+            ids = vocabulary.ids[states]
+            hit = np.flatnonzero(ids >= 0)
+            found.append((at[hit], end[hit], ids[hit], vocabulary.scores[states[hit]]))
+        unspelled = np.ones(inner, dtype=bool)
+        unspelled[:n_ends] = False
         if found:
             unspelled[found[0][0]] = False
-        spelled, extra, node = [], [], len(chars)
-        for place in np.flatnonzero(unspelled).tolist():
-            ids = [vocabulary.byte_ids[b] for b in text[place].encode("utf-8")]
-            nodes = [place, *range(node, node + len(ids) - 1), place + 1]
-            node += len(ids) - 1
-            spelled.append((place, place + 1, nodes[1], ids[0], vocabulary.byte_score * len(ids)))
-            extra += zip(nodes[1:-1], nodes[2:], ids[1:])
-        found.append(tuple(np.array(c, dtype=t) for c, t in zip(zip(*spelled), "qqqqd")) if spelled else (np.empty(0, int),) * 5)
-
-        self.degree = np.zeros(node, np.int64)
+        places = np.flatnonzero(unspelled)
+        spelled = [[vocabulary.byte_ids[b] for b in chr(char).encode("utf-8")] for char in chars[places].tolist()]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        found.append((places, following[places], np.array([ids[0] for ids in spelled], np.int64), vocabulary.byte_score * sizes))
+
+        self.degree = np.ones(inner + int((sizes - 1).sum()), np.int64)
+        self.degree[:inner] = 0
         for start, *_ in found:
             self.degree[start] += 1
-        self.degree[len(chars):] = 1
         self.first = np.cumsum(self.degree) - self.degree
         n = int(self.degree.sum())
-        self.start = np.repeat(np.arange(node, dtype=np.int32), self.degree)
-        self.after, self.piece, reach = np.zeros(n, np.int32), np.zeros(n, np.int32), np.zeros(n, np.int32)
+        self.start = np.repeat(np.arange(len(self.degree), dtype=np.int32), self.degree)
+        self.after, self.piece = np.zeros(n, np.int64), np.zeros(n, np.int32)
         self.log_chance, free = np.zeros(n), self.first.copy()
         # Long pieces are likelier, so they come first.
-        for start, end, after, ids, scores in reversed(found):
+        for start, end, ids, scores in reversed(found):
             place = free[start]
-            free[start] += 1
-            reach[place], self.after[place], self.piece[place], self.log_chance[place] = end, after, ids, scores
-        for start, after, piece in extra:
-            self.after[self.first[start]], self.piece[self.first[start]] = after, piece
+            free[start] = place + 1
+            self.after[place], self.piece[place], self.log_chance[place] = end, ids, scores
 
         # From the ends of all words back to their beginnings: the weight of all paths from a node.
-        weight, by_length = np.zeros(len(chars)), ends[np.argsort(-lengths, kind="stable")]
-        longer = len(words) - np.cumsum(np.bincount(lengths))
-        for back, count in enumerate(longer[:-1].tolist(), 1):
-            nodes = by_length[:count] - back
-            total, which = np.full(count, -np.inf), np.arange(count)
-            for n_th in range(int(self.degree[nodes].max())):
-                which = which[self.degree[nodes[which]] > n_th]
-                choice = self.first[nodes[which]] + n_th
-                self.log_chance[choice] += weight[reach[choice]]
-                total[which] = np.logaddexp(total[which], self.log_chance[choice])
-            weight[nodes] = total
-        inner = int(self.degree[:len(chars)].sum())
-        self.log_chance[:inner] -= weight[self.start[:inner]]
+        weight, choices = np.zeros(inner), np.append(self.first, n)[column].tolist()
+        for back, (a, b) in enumerate(zip(choices[1:-1], choices[2:]), 1):
+            nodes = slice(column[back], column[back + 1])
+            self.log_chance[a:b] += weight[self.after[a:b]]
+            weight[nodes] = np.logaddexp.reduceat(self.log_chance[a:b], self.first[nodes] - a)
+        self.log_chance[:choices[-1]] -= np.repeat(weight, self.degree[:inner])
+
+        node = inner
+        for place, ids in zip(places.tolist(), spelled):
+            choice = self.first[place]
+            for piece in ids[1:]:
+                follower = self.first[node]
+                self.after[follower], self.piece[follower] = self.after[choice], piece
+                self.after[choice] = node
+                choice, node = follower, node + 1
         self.chance = np.exp(self.log_chance)
-        degree = self.degree[self.start]
+        degree = np.repeat(self.degree, self.degree)
         others = np.where(degree > 1, 1 - self.chance, 0.0)
         # Next to a near certain choice the others' small sum would be lost in rounding.
         sure = np.flatnonzero((degree > 1) & (self.chance > 0.9))
@@ -149,23 +172,25 @@ class Lattice:
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random choices from each node to the end of its word, one after another, and how many each took."""
-        at, steps, counts = np.flatnonzero(self.degree[nodes]), [], np.zeros(len(nodes), np.int64)
-        node = nodes[at]
+        degree, steps, counts = self.degree[nodes], [], np.zeros(len(nodes), np.int64)
+        at = np.flatnonzero(degree)
+        node, degree = nodes[at], degree[at]
         while len(at):
             choice = self.first[node]
-            still = np.flatnonzero(self.degree[node] > 1)
+            still = np.flatnonzero(degree > 1)
             trial, left = choice[still], uniform(keys[at[still]], len(steps))
-            last = trial + self.degree[node[still]] - 1
+            last = trial + degree[still] - 1
             while len(still):
-                left = left - self.chance[trial]
-                on = (left >= 0) & (trial < last)
+                left -= self.chance[trial]
+                on = np.flatnonzero((left >= 0) & (trial < last))
                 still, trial, last, left = still[on], trial[on] + 1, last[on], left[on]
                 choice[still] = trial
             steps.append((at, choice))
-            counts[at] += 1
             node = self.after[choice]
-            on = self.degree[node] > 0
-            at, node = at[on], node[on]
+            degree = self.degree[node]
+            counts[at[degree == 0]] = len(steps)
+            on = np.flatnonzero(degree)
+            at, node, degree = at[on], node[on], degree[on]
         first, path = np.cumsum(counts) - counts, np.empty(counts.sum(), np.int32)
         for n, (at, choice) in enumerate(steps):
             path[first[at] + n] = choice
@@ -175,9 +200,13 @@ class Lattice:
 def uniform(keys: np.ndarray, number: int) -> np.ndarray:
     """A random number between 0 and 1 for every key, always the same for one key and ``number``."""
     x = keys + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    x >>= np.uint64(11)
+    return x * 2.0**-53 + 2.0**-54
 
 
 @dataclass
@@ -220,13 +249,13 @@ def sample_segmentations(searches: Sequence[Search], lattice: Lattice, k: int) -
     ``log_inclusion`` is the log of the probability that a path is among the
     ``k``, given the best noisy value outside them; it is 0 if all paths are taken.
     """
-    nothing, one = np.empty(0, np.int32), np.ones(1, np.int64)
-    chance = lambda search, purpose: float(uniform(spread_keys([search.first_key(purpose)], one), 0)[0])
-    for search in searches:
-        search.add_group(-math.log(-math.log(chance(search, 0))), nothing, 0, 0.0, ())
+    nothing = np.empty(0, np.int32)
+    chances_for = lambda purpose: uniform(np.array([s.first_key(purpose) for s in searches], np.uint64), 0).tolist()
+    for search, chance in zip(searches, chances_for(0)):
+        search.add_group(-math.log(-math.log(chance)), nothing, 0, 0.0, ())
     for turn in range(k):
         opened, nodes = [], []
-        for search in searches:
+        for search, chance in zip(searches, chances_for(3 * turn + 1)):
             if not search.groups:
                 continue
             negative, _, path, step, before, excluded = heapq.heappop(search.groups)
@@ -235,7 +264,7 @@ def sample_segmentations(searches: Sequence[Search], lattice: Lattice, k: int) -
                 node = lattice.start[path[step]]
                 options = [c for c in range(lattice.first[node], lattice.first[node] + lattice.degree[node]) if c not in excluded]
                 chances = np.cumsum(lattice.chance[options])
-                pick = int(np.searchsorted(chances, chance(search, 3 * turn + 1) * chances[-1], side="right"))
+                pick = int(np.searchsorted(chances, chance * chances[-1], side="right"))
                 choice = options.pop(min(pick, len(options) - 1))
                 rest, chosen = float(lattice.chance[options].sum()), np.array([choice], np.int32)
                 word = np.count_nonzero(lattice.degree[lattice.after[head]] == 0)
@@ -287,7 +316,7 @@ def search_texts(texts: pa.Array, noise: Sequence[int], vocabulary: Vocabulary,
     texts = pc.fill_null(texts, "")
     words = pc.split_pattern(pc.replace_substring(texts, SPACE, " "), " ")
     coded = pc.list_flatten(words).dictionary_encode()
-    lattice = Lattice([SPACE + w for w in coded.dictionary.to_pylist()], vocabulary)
+    lattice = Lattice(pc.binary_join_element_wise(SPACE, coded.dictionary, ""), vocabulary)
     codes, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(words).to_numpy()).tolist()
     searches = [Search(codes[a:b] if size else codes[:0], key)
                 for a, b, size, key in zip([0, *ends], ends, pc.binary_length(texts).to_pylist(), noise)]

@@ -200,6 +200,16 @@ def test_first_samples_follow_the_lattice_and_all_paths_come_in_the_end():
     assert [s.log_prob for s in alone] == [s.log_prob for s in found[7].samples]
 
 
+def test_vocabulary_branches_are_looked_up_and_only_those_in_shared_slots_searched(monkeypatch):
+    vocabulary = segmentation.Vocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    searched, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda found_in, keys: searched.append(len(keys)) or search(found_in, keys))
+    states, chars = vocabulary.keys >> 21, vocabulary.keys & (2**21 - 1)
+    assert vocabulary.follow(states, chars).tolist() == vocabulary.states.tolist()
+    assert set(vocabulary.follow(states, np.full(len(states), 2**21 - 1)).tolist()) == {-1}
+    assert 0 < sum(searched) < len(states) / 10
+
+
 def test_packing_keeps_every_token_once_without_gaps(make_docs):
     from tokenizers import Tokenizer
 
